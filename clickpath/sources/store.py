@@ -1,7 +1,8 @@
 """Where jobs keep what outlives a query: checkpoints, stored models and tables.
 
-Checkpoints go to the shared folder named by ``spark.checkpoint.dir``; the
-library never invents a machine-local one.  Models and result tables go under
+Checkpoints go to the shared folder named by ``spark.checkpoint.dir``; when
+that is unset they go under the store folder below, never to a machine-local
+temporary folder.  Models and result tables go under
 ``clickpath.store.dir`` (default: ``<spark.sql.warehouse.dir>/clickpath``).
 
 Stored models and tables are append-only snapshots: each save writes a new
@@ -33,9 +34,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        # Unset: fall back to a folder under the session's warehouse, which a
+        # cluster keeps on shared storage, never a machine-local temp folder.
+        configured = store_root(spark) + "/checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -82,7 +83,7 @@ def write_table(df: DataFrame, name: str, root: str | None = None, lineage: str
     spark = df.sparkSession
     root = root or store_root(spark)
     version = _new_version()
-    path = f"{root}/tables/{name}/v={version}"
+    path = f"{root}/tables/{name}/{version}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -105,7 +106,7 @@ def save_model(model, name: str, kind: str, root: str | None = None, lineage: st
     spark = _S.getActiveSession()
     root = root or store_root(spark)
     version = _new_version()
-    path = f"{root}/models/{name}/v={version}"
+    path = f"{root}/models/{name}/{version}"
     model.write().save(path)
     _commit(spark, root, name, kind, version, path, lineage)
     return path
