@@ -72,10 +72,12 @@ def _norm(v):
         return round(float(v), 6)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(recursive=False))
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     return v
 
 
@@ -86,7 +88,7 @@ def _key(row):
 def rows_of_spark(df):
     out = []
     for r in df.collect():
-        out.append(tuple(_norm(v.asDict(recursive=True) if hasattr(v, "asDict") else v) for v in r))
+        out.append(tuple(_norm(v) for v in r))
     return sorted(out, key=_key)
 
 
