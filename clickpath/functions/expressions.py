@@ -8,6 +8,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Ecommerce action codes as the shop defines them: 0 none, 1 list click,
 # 2 detail view, 3 add to cart, 4 remove from cart, 5 checkout,
@@ -84,7 +85,7 @@ def is_return_purchase() -> Column:
     return (F.col("totals.transactions") > 0) & F.col("totals.newVisits").isNull()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _nfc_casefold(names: pd.Series) -> pd.Series:
     # Spark SQL has no Unicode normalisation, so this one step runs in Arrow
     # batches; collapsing white space and trimming happen in Spark before it.
