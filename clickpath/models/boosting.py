@@ -275,7 +275,10 @@ class _Grower:
         return trees
 
     def _best_splits(self, partial: DataFrame, lambdas: list[float], mcw: float) -> DataFrame:
-        hist = partial.groupBy("slot", "node", "feature", "bin").agg(F.sum("g").alias("g"), F.sum("h").alias("h"))
+        # One exchange by (slot, node) serves the merge, the per-feature window
+        # and the per-node choice; tasks already emit one row per key.
+        hist = (partial.repartition("slot", "node")
+                .groupBy("slot", "node", "feature", "bin").agg(F.sum("g").alias("g"), F.sum("h").alias("h")))
         cat_ids = [j for j, c in enumerate(self.binning.is_cat) if c]
         is_cat = F.col("feature").isin(cat_ids) if cat_ids else F.lit(False)
         group = Window.partitionBy("slot", "node", "feature")

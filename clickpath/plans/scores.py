@@ -460,3 +460,49 @@ SELECT model_name, unique_session_id, fullVisitorId, visitId, model_version, run
        predicted_will_buy_on_return_visit AS predicted
 FROM l
 """
+
+
+ROI_FRACTIONS = (0.01, 0.02, 0.05, 0.06, 0.10, 0.20)
+
+
+def targeting_roi(spark: SparkSession, base_dir: str, cost_per_contact: float = 1.0,
+                  fractions: tuple[float, ...] = ROI_FRACTIONS) -> DataFrame:
+    """Return on marketing spend when contacting the top-scored first visits of each model.
+
+    For each model and fraction f, the ceil(f n) highest-scored rows are
+    contacted at ``cost_per_contact`` each (currency units).  The return is
+    the revenue of the contacted visitors' later return visits (sum of
+    totalTransactionRevenue over their sessions with NULL newVisits, counted
+    once per contacted row); roi = (revenue - cost) / cost.
+    """
+    scored = labelled_scores(spark, base_dir)
+    sessions = tables.web_sessions(spark, base_dir)
+    returns = (sessions.filter(F.col("fullVisitorId").isNotNull() & F.col("totals.newVisits").isNull())
+               .groupBy("fullVisitorId")
+               .agg(F.sum(F.col("totals.totalTransactionRevenue").cast("decimal(38,0)")).alias("__rev")))
+    rows = scored.join(returns, "fullVisitorId", "left").withColumn("__rev", F.coalesce("__rev", F.lit(0)))
+    ranked = _ranked_by_score(rows)
+    totals = scored.groupBy(*MODEL).agg(F.count(F.lit(1)).alias("n"))
+    from clickpath.operators.evaluation import _join_groups
+
+    joined = _join_groups(ranked.select(*MODEL, "r", "y", "__rev"), totals, MODEL)
+    fr = sorted(fractions)
+    cut = None
+    for i, f in enumerate(fr):
+        limit = F.ceil(F.lit(Decimal(str(f))).cast("decimal(20,10)") * F.col("n"))
+        cut = F.when(F.col("r") <= limit, i) if cut is None else cut.when(F.col("r") <= limit, i)
+    per_cut = (joined.withColumn("cut", cut).filter(F.col("cut").isNotNull())
+               .groupBy(*MODEL, "cut").agg(F.sum("y").alias("__buyers"), F.sum("__rev").alias("__micros")))
+    grid = totals.select(*MODEL, "n", F.posexplode(F.array(*[F.lit(f) for f in fr])).alias("cut", "fraction"))
+    grid = grid.join(per_cut, [*MODEL, "cut"], "left")
+    upto = Window.partitionBy(*MODEL).orderBy("cut").rowsBetween(Window.unboundedPreceding, 0)
+    grid = (grid.withColumn("buyers", F.sum(F.coalesce("__buyers", F.lit(0))).over(upto))
+            .withColumn("__m", F.sum(F.coalesce("__micros", F.lit(0))).over(upto)))
+    targeted = F.ceil(F.col("fraction").cast("decimal(20,10)") * F.col("n")).cast("bigint")
+    revenue = (F.col("__m") / F.lit(1_000_000)).cast("decimal(38,6)")
+    cost = targeted.cast("double") * F.lit(float(cost_per_contact))
+    return grid.select(
+        *MODEL, "fraction", targeted.alias("targeted"), F.col("buyers").cast("bigint").alias("buyers"),
+        revenue.alias("revenue"), cost.alias("cost"),
+        F.try_divide(revenue.cast("double") - cost, cost).alias("roi"),
+    )
