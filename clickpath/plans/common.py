@@ -7,19 +7,24 @@ from pyspark.sql import functions as F
 
 
 def row_fingerprint(df: DataFrame) -> Column:
-    """SHA-256 of the whole row, nested hits included.
+    """128-bit digest of the whole row, nested hits included.
 
-    Exact repeats of a row share a fingerprint, so removing repeats needs only
-    the key columns and this digest in the shuffle, not the nested hits.
+    Two differently seeded 64-bit xxHash values of every column.  Exact repeats
+    of a row share a fingerprint, so removing repeats needs only the key columns
+    and this digest in the shuffle, not the nested hits; the hashes run inside
+    generated code, with no JSON serialisation.
     """
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    cols = [F.col(c) for c in df.columns]
+    return F.struct(F.xxhash64(F.lit(17), *cols).alias("a"), F.xxhash64(F.lit(29), *cols).alias("b"))
 
 
 def drop_exact_repeats(df: DataFrame, keep: list[str | Column]) -> DataFrame:
     """Keep one row per group of identical rows, projecting ``keep`` columns."""
     keep_cols = [F.col(c) if isinstance(c, str) else c for c in keep]
     with_fp = df.select(*keep_cols, row_fingerprint(df).alias("__fp"))
-    return with_fp.dropDuplicates(["__fp"]).drop("__fp")
+    # The projected columns are functions of the row, so keying on them as
+    # well only narrows a (vanishingly unlikely) digest collision.
+    return with_fp.dropDuplicates([*[c for c in with_fp.columns if c != "__fp"], "__fp"]).drop("__fp")
 
 
 def with_global(df: DataFrame, totals: DataFrame) -> DataFrame:
