@@ -177,7 +177,7 @@ def encode_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return encoding_stats_of(session_features(spark, base_dir))
 
 
-# DuckDB form of the feature sets, shared by the reference queries below.
+# DuckDB form of the feature sets, shared by the equivalent SQL statements below.
 CODE_SQL = r"TRY_CAST(regexp_extract({}, '^\s*([0-9]+)\s*$', 1) AS BIGINT)"
 LABELS_SQL = """
 lab AS (SELECT fullVisitorId,

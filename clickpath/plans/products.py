@@ -43,7 +43,7 @@ def purchase_lines(sessions: DataFrame, fields: tuple[str, ...] = LINE_FIELDS) -
     return product_lines(sessions, fields).filter(action_code("action_type") == PURCHASE_CODE)
 
 
-# DuckDB form of the product lines, shared by the reference queries below.
+# DuckDB form of the product lines, shared by the equivalent SQL statements below.
 LINES_SQL = r"""
 WITH h AS (SELECT fullVisitorId, visitId, date, UNNEST(hits) AS h FROM web_sessions),
 l0 AS (SELECT fullVisitorId, visitId, date, h.hitNumber AS hitNumber,

@@ -308,7 +308,7 @@ def rank_predictions(spark: SparkSession, base_dir: str, model_name: str = "sess
                          PREDICTED, "p")
 
 
-# DuckDB form of the labelled scores, shared by the reference queries below.
+# DuckDB form of the labelled scores, shared by the equivalent SQL statements below.
 SCORED_SQL = """
 WITH lab AS (
   SELECT fullVisitorId,

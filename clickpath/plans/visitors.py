@@ -47,7 +47,7 @@ def visitor_milestones(sessions: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB form of the milestones, shared by the reference queries below.
+# DuckDB form of the milestones, shared by the equivalent SQL statements below.
 MILESTONES_SQL = """
 WITH f AS (
   SELECT fullVisitorId, date AS first_date, channelGrouping AS first_channel,
