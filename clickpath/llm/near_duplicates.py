@@ -10,7 +10,9 @@ pair in 65,000 to chance.
 * Documents with equal sets are one class from the start, however many they are.
 * A node that is still large at the last level holds near copies of one text.
   It is dealt into blocks at random, and two of its documents, the same in every
-  block, tie the blocks together.
+  block, tie the blocks together.  Near copies share most of their large nodes, so
+  a few nodes of each document link most of them; all nodes are then compared for
+  what is not linked yet.
 * Signatures only propose pairs.  Each proposed link is confirmed on full sets.
 """
 
@@ -19,10 +21,11 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import reduce
+from math import erfc, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +35,10 @@ from clickpath.sources.store import checkpointed
 
 #: MinHash coordinates of a document; each is kept as 32 bits.
 COORDINATES = 64
+
+#: Large nodes in which a document is compared before its links are counted.
+LARGE_NODES = 6
+
 _SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -82,8 +89,8 @@ def _branches(node: Column, signature: Column, branches: int) -> Column:
     return F.array(*[child(k) for k in range(branches)])
 
 
-def _small_nodes(classes: DataFrame, trees: int, branches: int, depth: int, node_size: int) -> DataFrame:
-    """Branch all trees; return the nodes to compare as rows (node, doc)."""
+def _small_nodes(classes: DataFrame, trees: int, branches: int, depth: int, node_size: int) -> tuple[DataFrame, DataFrame]:
+    """Branch all trees; return small nodes, and blocks of those that stay large, as rows (node, doc)."""
     roots = F.explode(F.flatten(F.array(*[_branches(F.lit(-1 - t), F.col("signature"), branches) for t in range(trees)])))
     level = classes.select("doc", roots.alias("node"))
     found = []
@@ -97,43 +104,48 @@ def _small_nodes(classes: DataFrame, trees: int, branches: int, depth: int, node
                 "doc", F.explode(_branches(F.col("node"), F.col("signature"), branches)).alias("node")
             )
     blocks = F.ceil(F.col("size") / node_size)
-    dealt = level.select(F.xxhash64("node", F.pmod(F.xxhash64("doc", "node"), blocks)).alias("node"), "doc")
+    dealt = level.select(F.xxhash64("node", F.pmod(F.xxhash64("doc", "node"), blocks)).alias("node"), "doc", "size")
     drawn = F.struct(F.xxhash64("node", "doc").alias("draw"), F.col("doc").alias("doc"))
     ties = (
         level.groupBy("node", "size").agg(F.min(drawn).alias("a"), F.max(drawn).alias("b"))
-        .select("node", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"), "a", "b")
-        .select(F.xxhash64("node", "block").alias("node"), F.explode(F.array("a.doc", "b.doc")).alias("doc"))
+        .select("node", "size", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"), "a", "b")
+        .select(F.xxhash64("node", "block").alias("node"), F.explode(F.array("a.doc", "b.doc")).alias("doc"), "size")
     )
-    return reduce(DataFrame.unionAll, [*found, dealt, ties])
+    return reduce(DataFrame.unionAll, found), checkpointed(dealt.unionAll(ties))
 
 
-def _propose(percent: int):
+def _propose(percent: int, margin: int):
     """Compare all documents of each node by their signatures.
 
-    Pairs well above the threshold join documents at once, and a pair inside a
-    group joined so is not proposed again: one path of links is enough.
+    Signatures may understate a link by ``margin`` standard deviations.  Pairs are
+    proposed from the most alike down, and only between documents that earlier pairs
+    have not yet joined: one path of links is enough.  As a pair may fail on full sets, two groups count as joined when enough pairs tie them for
+    all to fail in one case in a thousand at most.
     """
     share = percent / 100
     spread = (share * (1 - share) / COORDINATES) ** 0.5
-    possible, sure = share - 4 * spread, share + 2 * spread
-
-    def compare(marks: np.ndarray) -> Iterator[tuple[int, int]]:
-        alike = (marks[:, None, :] == marks[None, :, :]).mean(axis=2)
-        first, second = np.nonzero(np.triu(alike >= possible, 1))
-        group = list(range(len(marks)))
-
-        def top(k: int) -> int:
-            while group[k] != k:
-                group[k] = k = group[group[k]]
-            return k
-
+    possible = share - margin * spread
+    #: For each number of equal coordinates, the log-probability that the pair is no link.
+    doubts = [log(max(0.5 * erfc((n / COORDINATES - share) / spread / 2**0.5), 1e-12)) for n in range(COORDINATES + 1)]
+    enough = log(0.001)
+
+    def compare(marks: np.ndarray, linked: np.ndarray) -> Iterator[tuple[int, int]]:
+        alike = (marks[:, None, :] == marks[None, :, :]).sum(axis=2)
+        first, second = np.nonzero(np.triu(alike >= possible * COORDINATES, 1))
         scores = alike[first, second]
+        group = np.unique(linked, return_inverse=True)[1]  # numbers below len(marks)
+        doubt = np.zeros((len(marks), len(marks)))
         for k in np.argsort(-scores, kind="stable"):
-            a, b = top(first[k]), top(second[k])
+            a, b = group[first[k]], group[second[k]]
             if a != b:
                 yield first[k], second[k]
-                if scores[k] >= sure:
-                    group[a] = b
+                doubt[a, b] = doubt[b, a] = doubt[a, b] + doubts[scores[k]]
+                while len(near := np.flatnonzero(doubt[a] <= enough)):  # a merger can tie a third group well enough
+                    b = near[0]
+                    group[group == b] = a
+                    doubt[a] += doubt[b]
+                    doubt[:, a] = doubt[a]
+                    doubt[b] = doubt[:, b] = doubt[a, a] = 0
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -144,10 +156,11 @@ def _propose(percent: int):
             cuts = np.flatnonzero(np.diff(nodes)) + 1
             ends = [*cuts.tolist(), *([len(nodes)] if last else [])]
             marks = np.frombuffer(b"".join(whole.column("signature").to_pylist()), "<u4").reshape(-1, COORDINATES)
+            linked = whole.column("linked").to_numpy()
             begin, left, right = 0, [], []
             for end in ends:
                 if end - begin > 1:
-                    for a, b in compare(marks[begin:end]):
+                    for a, b in compare(marks[begin:end], linked[begin:end]):
                         left.append(begin + a)
                         right.append(begin + b)
                 begin = end
@@ -170,8 +183,19 @@ def _with_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | N
         yield None
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """Keep the pairs (a, b) whose full shingle sets are similar enough."""
+def _pairs(nodes: DataFrame, classes: DataFrame, percent: int, margin: int) -> DataFrame:
+    """Pairs (a, b) to confirm, from rows (node, doc, linked) where equal ``linked`` needs no more links."""
+    kind = classes.schema["doc"].dataType
+    return (
+        nodes.join(classes, "doc").repartition("node").sortWithinPartitions("node")
+        .select("node", "doc", "signature", "linked")
+        .mapInArrow(_propose(percent, margin), T.StructType([T.StructField(c, kind) for c in "ab"]))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a <> b").distinct()
+    )
+
+
+def _shingles(docs: DataFrame, wanted: DataFrame, width: int, id_col: str, text_col: str) -> DataFrame:
+    """Full shingle sets, as rows (doc, shingles), of the ids in ``wanted``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,9 +204,12 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int, id_c
 
     schema = T.StructType([T.StructField("doc", docs.schema[id_col].dataType),
                            T.StructField("shingles", T.ArrayType(T.LongType()))])
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
     texts = docs.select(id_col, text_col).join(wanted, F.col(id_col) == F.col("wanted"), "left_semi")
-    shingles = checkpointed(texts.mapInArrow(sets, schema))
+    return checkpointed(texts.mapInArrow(sets, schema))
+
+
+def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Keep the pairs (a, b) whose full shingle sets are similar enough."""
     common = F.size(F.array_intersect("x.shingles", "y.shingles"))
     return (
         pairs.join(shingles.alias("x"), F.col("a") == F.col("x.doc")).join(shingles.alias("y"), F.col("b") == F.col("y.doc"))
@@ -236,14 +263,20 @@ def near_duplicates(
     classes = checkpointed(
         known.join(least, "digest").filter(F.col("doc") == F.col("class")).select("doc", "signature").dropDuplicates(["doc"])
     )
-    nodes = _small_nodes(classes, trees, branches, depth, node_size).join(classes, "doc")
-    pairs = (
-        nodes.repartition("node").sortWithinPartitions("node").select("node", "doc", "signature")
-        .mapInArrow(_propose(percent), T.StructType([T.StructField(c, docs.schema[id_col].dataType) for c in "ab"]))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a <> b").distinct()
-    )
-    links = _confirmed(checkpointed(pairs), docs, width, percent, id_col, text_col)
-    grouped = components(links).withColumnRenamed("doc", "class")
+    small, large = _small_nodes(classes, trees, branches, depth, node_size)
+    fullest = Window.partitionBy("doc").orderBy(F.desc("size"), "node")
+    first = large.withColumn("place", F.row_number().over(fullest)).filter(F.col("place") <= LARGE_NODES)
+    pairs = checkpointed(_pairs(
+        small.unionAll(first.select("node", "doc")).withColumn("linked", F.xxhash64("doc")), classes, percent, 4))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("wanted")).unionAll(large.select("doc")).distinct()
+    shingles = _shingles(docs, wanted, width, id_col, text_col)
+    found = components(_confirmed(pairs, shingles, percent))
+    open_nodes = large.select("node", "doc").join(found, "doc", "left").select(
+        "node", "doc", F.xxhash64(F.coalesce("component", "doc")).alias("linked"))
+    # A document meets many copies of a text here, so no single link has to show clearly.
+    more = _confirmed(checkpointed(_pairs(open_nodes, classes, percent, 2)), shingles, percent)
+    grouped = components(found.select(F.col("doc").alias("a"), F.col("component").alias("b")).unionAll(more))
+    grouped = grouped.withColumnRenamed("doc", "class")
     by_set = least.join(grouped, "class", "left").select("digest", F.coalesce("component", "class").alias("component"))
     return signed.join(by_set, "digest", "left").select(
         F.col("doc").alias(id_col), "n_shingles",

@@ -30,15 +30,18 @@ from clickpath.sources.store import checkpointed
 #: Words whose token ids a Python worker remembers, at most.
 REMEMBERED_WORDS = 1_000_000
 
+_PUNCTUATION = ".,;:!?*#$%&|"
+
 _encoders: dict[str, "WordEncoder"] = {}
 
 
 class WordEncoder:
     """Token ids of texts, encoding every distinct word once.
 
-    The tokenizer must never let a token cross white space, which holds for
-    those that drop it.  Words are cut at spaces and line ends; the ids of a
-    text are then those of its words, one after another.
+    Words are cut at spaces and line ends, and punctuation behind a word is
+    looked up by itself; the ids of a text are those of the parts, one after
+    another.  So the tokenizer must drop white space, and none of its tokens may
+    hold both letters and the punctuation after them.
     """
 
     def __init__(self, path: str):
@@ -51,8 +54,20 @@ class WordEncoder:
         self.border = special[self.border_id].content if special else ""
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.known) + len(words) > REMEMBERED_WORDS:
-            self.known.clear()
+        """Remember the words' ids, looking up what stands before their punctuation just once."""
+        whole, cut = [], []
+        for word in words:
+            stem = word.rstrip(_PUNCTUATION)
+            if stem != word and stem[-1:].lower()[-1:].isalnum() and self.border[:1] not in word:
+                cut.append((word, stem, word[len(stem) :]))
+            else:
+                whole.append(word)
+        parts = {part for _, *both in cut for part in both}
+        self._encode([*parts.difference(self.known, whole), *whole])
+        for word, stem, tail in cut:
+            self.known[word] = self.known[stem] + self.known[tail]
+
+    def _encode(self, words: list[str]) -> None:
         # Words are encoded together, with a special token between them; one
         # that could hold part of that token is encoded alone.
         mark = self.border[:1]
@@ -74,9 +89,9 @@ class WordEncoder:
         """Little-endian 32-bit ids of every text."""
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         wanted = set().union(*split)
+        if len(self.known) + len(wanted) > REMEMBERED_WORDS:
+            self.known.clear()
         self._learn([word for word in wanted if word not in self.known])
-        if not wanted <= self.known.keys():  # the memory was cleared on the way
-            self._learn([word for word in wanted if word not in self.known])
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
 
