@@ -13,49 +13,57 @@ is scored.
 from __future__ import annotations
 
 from functools import reduce
+from math import log1p
 
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.llm.tables import table
 from clickpath.sources.store import checkpointed
 
-#: Layout counts, each as a pattern whose matches are counted per character.
-LAYOUT = {"capitals": "[A-Z]", "digits": "[0-9]", "symbols": "[#*$%&|<>@{}=_~^]", "stops": "[.,;:!?]", "line_ends": "\n"}
+#: Bytes whose shares in a text describe its layout.
+LAYOUT = {"capitals": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "digits": b"0123456789", "symbols": b"#*$%&|<>@{}=_~^",
+          "stops": b".,;:!?", "line_ends": b"\n"}
+
+#: Partitions of the learning samples; so few send their sums straight to the solver.
+SAMPLE_PARTITIONS = 4
 
 VIEWS = ("text", "metadata")
 SOLVER = {"regParam": 1e-4, "maxIter": 25}
 
 
+@F.pandas_udf("array<double>")
+def _layout(texts: pd.Series) -> pd.Series:
+    """Size, share of distinct words, mean word length and the shares of ``LAYOUT``."""
+    def measure(text: str) -> list[float]:
+        data = text.encode()
+        words, size = data.split(), max(len(data), 1)
+        shares = [1 - len(data.translate(None, members)) / size if data else 0.0 for members in LAYOUT.values()]
+        return [log1p(len(data)), len(set(words)) / max(len(words), 1), size / max(len(words), 1), *shares]
+
+    return texts.map(measure)
+
+
 def _prepared(docs: DataFrame) -> DataFrame:
     """Each row packed as ``row``, with the inputs of both views; nulls become empty or ''."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    length = F.greatest(F.char_length("plain"), F.lit(1))
-    packed = docs.select(F.struct("*").alias("row"), text.alias("plain"),
+    packed = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("plain"),
                          *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("source", "lang")])
-    words = packed.withColumn("words", F.filter(F.split(F.lower("plain"), r"\s+"), lambda w: w != ""))
     # Beginnings of words stand in for their many forms.
-    tokens = F.concat("words", F.transform("words", lambda w: F.concat(F.lit("^"), F.substring(w, 1, 4))))
-    return words.withColumns({
-        "tokens": tokens,
-        "size": F.log1p(F.char_length("plain").cast("double")),
-        "distinct_words": F.size(F.array_distinct("words")) / F.greatest(F.size("words"), F.lit(1)),
-        "word_length": F.char_length("plain") / F.greatest(F.size("words"), F.lit(1)),
-        **{name: F.regexp_count("plain", F.lit(pattern)) / length for name, pattern in LAYOUT.items()},
-    }).drop("plain", "words")
+    tokens = F.flatten(F.transform(F.split(F.lower("plain"), r"\s"), lambda w: F.array(w, F.concat(F.lit("^"), F.substring(w, 1, 4)))))
+    return packed.withColumns({"tokens": tokens, "layout": array_to_vector(_layout("plain"))}).drop("plain")
 
 
 def _features() -> PipelineModel:
     """Turns prepared rows into one feature vector for each view; nothing is fitted."""
-    numbers = ["size", "distinct_words", "word_length", *LAYOUT]
     stages = [
-        HashingTF(inputCol="tokens", outputCol="text_features", numFeatures=1 << 18, binary=True),
+        HashingTF(inputCol="tokens", outputCol="text_features", numFeatures=1 << 17, binary=True),
         FeatureHasher(inputCols=["source", "lang"], outputCol="origin", numFeatures=1 << 10),
-        VectorAssembler(inputCols=[*numbers, "origin"], outputCol="metadata_features"),
+        VectorAssembler(inputCols=["layout", "origin"], outputCol="metadata_features"),
     ]
     return PipelineModel(stages)
 
@@ -102,14 +110,14 @@ def classify_quality(
     held_out = F.pmod(F.xxhash64("labelled_id"), F.lit(5)) == 0
     of_labelled = checkpointed(
         features.transform(_prepared(texts.join(labelled, F.col(id_col) == F.col("labelled_id"))))
-        .select("row.labelled_id", "row.good", *vectors)
+        .select("row.labelled_id", "row.good", *vectors).repartition(SAMPLE_PARTITIONS)
     )
     kinds = of_labelled.groupBy(held_out.alias("held"), "good").count().count()
     if kinds < 4:
         return docs.withColumns({"quality_score": F.lit(None).cast("double"), "quality_kept": F.lit(True)})
     others = _share(docs.select(id_col).join(known, F.col(id_col) == F.col("labelled_id"), "left_anti"), pool_rows, F.col(id_col))
     pool = checkpointed(
-        features.transform(_prepared(texts.join(others.distinct(), id_col, "left_semi"))).select(*vectors))
+        features.transform(_prepared(texts.join(others.distinct(), id_col, "left_semi"))).select(*vectors).repartition(SAMPLE_PARTITIONS))
     train, test = of_labelled.filter(~held_out).select("good", *vectors), of_labelled.filter(held_out)
 
     def fit_views(extra: dict[str, DataFrame]) -> dict[str, LogisticRegressionModel]:
