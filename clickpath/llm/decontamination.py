@@ -139,8 +139,10 @@ def passage_matches(
         by_word.select("window_id", "window_words", "offset", "term").distinct()
         .join(counted, "term", "left")
         .groupBy("window_id", "window_words")
-        .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "term")).alias("rare"))
-        .filter("rare.n > 0")  # a word that no document has: nothing to find
+        .agg(F.min(F.when(F.col("n").isNotNull(), F.struct("n", "offset", "term"))).alias("rare"),
+             F.count("n").alias("present"))
+        # words that no document has cannot be in place
+        .filter((F.col("present") > 0) & (F.col("present") >= F.lit(close) * F.size("window_words")))
         .select("window_words", "rare.offset", "rare.term")
     )
     rarest = checkpointed(rarest)

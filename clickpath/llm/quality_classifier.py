@@ -18,10 +18,11 @@ from math import log1p
 import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickpath.llm.tables import table
 from clickpath.sources.store import checkpointed
@@ -37,7 +38,7 @@ VIEWS = ("text", "metadata")
 SOLVER = {"regParam": 1e-4, "maxIter": 25}
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
 def _layout(texts: pd.Series) -> pd.Series:
     """Size, share of distinct words, mean word length and the shares of ``LAYOUT``."""
     def measure(text: str) -> list[float]:
@@ -61,8 +62,9 @@ def _prepared(docs: DataFrame) -> DataFrame:
 def _features() -> PipelineModel:
     """Turns prepared rows into one feature vector for each view; nothing is fitted."""
     stages = [
-        HashingTF(inputCol="tokens", outputCol="text_features", numFeatures=1 << 17, binary=True),
+        HashingTF(inputCol="tokens", outputCol="text_features", numFeatures=1 << 16, binary=True),
         FeatureHasher(inputCols=["source", "lang"], outputCol="origin", numFeatures=1 << 10),
+        VectorSizeHint(inputCol="layout", size=3 + len(LAYOUT), handleInvalid="optimistic"),
         VectorAssembler(inputCols=["layout", "origin"], outputCol="metadata_features"),
     ]
     return PipelineModel(stages)

@@ -4,7 +4,8 @@ The URLs that rules decide train two models, one of accepted and one of
 rejected URLs.  Each predicts a character from the two before it, smoothed with
 shorter contexts (Witten-Bell).  An undecided URL is blocked if its mean
 log-likelihood ratio for each character lies above what all but a small share
-of accepted URLs, held out from training, reach.
+of accepted URLs reach, and above that of the typical rejected URL, both held
+out from training.
 
 Everything is DataFrame operations.  Characters fall into 40 kinds, so the
 models' joint table has 64,000 rows at any scale and can be broadcast.
@@ -105,9 +106,12 @@ def judge_urls(
         .join(F.broadcast(ratios), "gram")
         .groupBy("row", *columns).agg(F.avg("ratio").alias("score")).drop("row")
     )
-    kinds = {r["decided"]: r["border"] for r in scored.filter(F.col("decided").isNotNull()).groupBy("decided").agg(
-        F.percentile(F.when(held_out, F.col("score")), F.lit(1 - false_blocks)).alias("border")).collect()}
-    border = max(kinds["allow"], 0.0) if len(kinds) == 2 and kinds["allow"] is not None else float("inf")
+    apart = F.when(held_out, F.col("score"))
+    accepted, rejected = scored.agg(
+        F.percentile(F.when(F.col("decided") == "allow", apart), F.lit(1 - false_blocks)),
+        F.median(F.when(F.col("decided") == "block", apart)),
+    ).first()
+    border = max(accepted, rejected, 0.0) if accepted is not None and rejected is not None else float("inf")
     by_model = F.when((F.col("score") > border) & (F.coalesce("url", F.lit("")) != ""), "block").otherwise("allow")
     return scored.select(id_col, "host", "path", "rule", F.coalesce("decided", by_model).alias("verdict"), "score")
 
