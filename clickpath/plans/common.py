@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 def row_fingerprint(df: DataFrame) -> Column:
     """128-bit digest of the whole row, nested hits included.
 
-    Two differently seeded 64-bit xxHash values of every column.  Exact repeats
-    of a row share a fingerprint, so removing repeats needs only the key columns
-    and this digest in the shuffle, not the nested hits; the hashes run inside
-    generated code, with no JSON serialisation.
+    Two differently seeded 64-bit xxHash values of the row as JSON, which tells
+    apart NULL from an empty array and a value from the same one in a
+    neighbouring field; hashing the columns directly would skip NULLs.  Exact
+    repeats of a row share a fingerprint, so removing repeats needs only the key
+    columns and this digest in the shuffle, not the nested hits.
     """
-    cols = [F.col(c) for c in df.columns]
-    return F.struct(F.xxhash64(F.lit(17), *cols).alias("a"), F.xxhash64(F.lit(29), *cols).alias("b"))
+    row = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
+    return F.struct(F.xxhash64(F.lit(17), row).alias("a"), F.xxhash64(F.lit(29), row).alias("b"))
 
 
 def drop_exact_repeats(df: DataFrame, keep: list[str | Column]) -> DataFrame:

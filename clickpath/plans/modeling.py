@@ -119,11 +119,11 @@ def train_boosted_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stored_model(spark: SparkSession, base_dir: str, name: str):
-    """Load the stored model ``name``; train and store it first if none built from this data exists."""
-    model, commit = clf.load(spark, name)
-    if model is None or commit["lineage"] != _lineage(base_dir):
+    """Load the stored model ``name``, whatever data it was built from; train and store one only if there is none."""
+    model, _ = clf.load(spark, name)
+    if model is None:
         _train_and_store(spark, base_dir, name)
-        model, commit = clf.load(spark, name)
+        model, _ = clf.load(spark, name)
     return model
 
 
