@@ -131,7 +131,8 @@ def scoring_features(spark: SparkSession, base_dir: str) -> DataFrame:
 def time_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nine-feature first-visit rows assigned to the train, evaluate and score date ranges."""
     sessions = tables.web_sessions(spark, base_dir)
-    rows = with_session_id(session_rows(sessions, None, with_split=True))
+    rows = with_session_id(session_rows(sessions, (min(lo for lo, _ in SPLITS.values()), max(hi for _, hi in SPLITS.values())),
+                                        with_split=True))
     return rows.select("split", SESSION_ID, LABEL, *FEATURES)
 
 

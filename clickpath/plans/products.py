@@ -1,8 +1,8 @@
 """Product reports over the hits' product lines.
 
-Product lines come from two generators (hits, then each hit's products).  Only
-the leaves a report uses are selected after the explodes so that Catalyst can
-prune the nested columns it reads.  Reports aggregate exact micro amounts as
+Product lines come from two generators (hits, then each hit's products).  The
+session log is read with a schema that names only the product fields a report
+uses, since pruning does not reach through two array levels.  Reports aggregate exact micro amounts as
 decimals and divide once, so money never accumulates rounding error.
 """
 
@@ -25,8 +25,9 @@ LINE_FIELDS = ("productSKU", "v2ProductName", "v2ProductCategory", "productQuant
                "productRevenue", "localProductRevenue")
 
 
-def product_lines(sessions: DataFrame, fields: tuple[str, ...] = LINE_FIELDS) -> DataFrame:
+def product_lines(spark: SparkSession, base_dir: str, fields: tuple[str, ...] = LINE_FIELDS) -> DataFrame:
     """One row per product line of every hit of every session (repeats included)."""
+    sessions = tables.web_sessions(spark, base_dir, product_fields=fields)
     hits = sessions.select("fullVisitorId", "visitId", "date", F.explode("hits").alias("h"))
     lines = hits.select(
         "fullVisitorId", "visitId", "date",
@@ -38,9 +39,9 @@ def product_lines(sessions: DataFrame, fields: tuple[str, ...] = LINE_FIELDS) ->
                         *[F.col(f"p.{f}").alias(f) for f in fields])
 
 
-def purchase_lines(sessions: DataFrame, fields: tuple[str, ...] = LINE_FIELDS) -> DataFrame:
+def purchase_lines(spark: SparkSession, base_dir: str, fields: tuple[str, ...] = LINE_FIELDS) -> DataFrame:
     """Product lines of hits whose action code is a completed purchase."""
-    return product_lines(sessions, fields).filter(action_code("action_type") == PURCHASE_CODE)
+    return product_lines(spark, base_dir, fields).filter(action_code("action_type") == PURCHASE_CODE)
 
 
 # DuckDB form of the product lines, shared by the equivalent SQL statements below.
@@ -63,7 +64,7 @@ def _units(col_sql: str, scale: int = 6) -> str:
 
 def flatten_product_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per product line with the visit key and money in currency units."""
-    lines = product_lines(tables.web_sessions(spark, base_dir))
+    lines = product_lines(spark, base_dir)
     return lines.select(
         "fullVisitorId", "visitId", "date", "hitNumber", "action_type", "productSKU",
         "v2ProductName", "v2ProductCategory", "productQuantity",
@@ -80,7 +81,7 @@ FROM lines
 
 def top_products(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` product name and category pairs with the highest revenue, with units."""
-    lines = product_lines(tables.web_sessions(spark, base_dir),
+    lines = product_lines(spark, base_dir,
                           ("v2ProductName", "v2ProductCategory", "productQuantity", "localProductRevenue"))
     agg = lines.groupBy("v2ProductName", "v2ProductCategory").agg(
         F.sum("productQuantity").alias("units_sold"),
@@ -108,7 +109,7 @@ FROM agg ORDER BY rank LIMIT 5
 
 def revenue_by_category_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines, units and revenue of purchased products per category and month."""
-    lines = purchase_lines(tables.web_sessions(spark, base_dir),
+    lines = purchase_lines(spark, base_dir,
                            ("v2ProductCategory", "productQuantity", "localProductRevenue"))
     return lines.groupBy(F.substring("date", 1, 6).alias("month"), "v2ProductCategory").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -126,7 +127,7 @@ FROM buys GROUP BY ALL
 
 def top_products_per_category(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` best-selling purchased products by revenue within each category."""
-    lines = purchase_lines(tables.web_sessions(spark, base_dir),
+    lines = purchase_lines(spark, base_dir,
                            ("v2ProductName", "v2ProductCategory", "productQuantity", "localProductRevenue"))
     agg = lines.groupBy("v2ProductCategory", "v2ProductName").agg(
         F.sum("productQuantity").alias("units"),
@@ -158,7 +159,7 @@ def product_co_purchase(spark: SparkSession, base_dir: str, min_visits: int = 2)
     per distinct basket (at most k(k-1)/2 for a basket of k distinct SKUs, a
     set bounded by the product list) and weighted by the basket's visit count.
     """
-    lines = purchase_lines(tables.web_sessions(spark, base_dir), ("productSKU",))
+    lines = purchase_lines(spark, base_dir, ("productSKU",))
     lines = lines.filter(F.col("fullVisitorId").isNotNull() & F.col("visitId").isNotNull()
                          & F.col("productSKU").isNotNull())
     visit_skus = lines.select("fullVisitorId", "visitId", "productSKU").distinct()
@@ -205,7 +206,7 @@ def _name_variants(lines: DataFrame) -> DataFrame:
 
 def product_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """SKUs whose name arrives in several spellings, and whether one matches the catalogue."""
-    lines = product_lines(tables.web_sessions(spark, base_dir), ("productSKU", "v2ProductName"))
+    lines = product_lines(spark, base_dir, ("productSKU", "v2ProductName"))
     variants = _name_variants(lines).filter(F.col("raw_names") >= 2)
     catalog = tables.product_catalog(spark, base_dir).select(
         "productSKU", F.col("v2ProductName").alias("catalog_name"))
@@ -217,7 +218,7 @@ def product_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def catalog_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per catalogue SKU (and per unknown SKU seen), lines, purchase lines and units."""
-    lines = product_lines(tables.web_sessions(spark, base_dir), ("productSKU", "productQuantity"))
+    lines = product_lines(spark, base_dir, ("productSKU", "productQuantity"))
     is_buy = action_code("action_type") == PURCHASE_CODE
     seen = lines.filter(F.col("productSKU").isNotNull()).groupBy("productSKU").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -250,7 +251,7 @@ FROM seen s FULL OUTER JOIN product_catalog c ON s.productSKU = c.productSKU
 
 def sales_by_brand(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines, units and revenue of purchased products per catalogue brand."""
-    lines = purchase_lines(tables.web_sessions(spark, base_dir),
+    lines = purchase_lines(spark, base_dir,
                            ("productSKU", "productQuantity", "localProductRevenue"))
     catalog = tables.product_catalog(spark, base_dir).select("productSKU", "brand")
     # Pre-aggregate per SKU so the catalogue join sees one row per SKU, not per line.
@@ -277,7 +278,7 @@ GROUP BY c.brand
 
 def product_sales_by_normalised_name(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Top ``k`` products by revenue after merging spelling variants of a name."""
-    lines = product_lines(tables.web_sessions(spark, base_dir),
+    lines = product_lines(spark, base_dir,
                           ("v2ProductName", "productQuantity", "localProductRevenue"))
     # Aggregate per exact name first; normalisation then runs once per name.
     per_name = lines.groupBy("v2ProductName").agg(
@@ -306,7 +307,7 @@ def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
     the shuffle carries one row per distinct name per task; they are exact,
     which keeps every estimate inside the allowed error.
     """
-    lines = product_lines(tables.web_sessions(spark, base_dir), ("v2ProductName",))
+    lines = product_lines(spark, base_dir, ("v2ProductName",))
     counts = lines.groupBy("v2ProductName").agg(F.count(F.lit(1)).alias("lines_estimate"))
     from clickpath.plans.common import with_global
 

@@ -7,7 +7,10 @@ Catalyst can prune nested columns and push filters into the scan.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from clickpath.sources.schemas import SCHEMAS
 
@@ -23,8 +26,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
-def web_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "web_sessions")
+def _with_product_fields(kind: DataType, fields: Collection[str], product: bool = False) -> DataType:
+    """The type with only the named fields in its ``product`` structs."""
+    if isinstance(kind, ArrayType):
+        return ArrayType(_with_product_fields(kind.elementType, fields, product), kind.containsNull)
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _with_product_fields(f.dataType, fields, f.name == "product"), f.nullable)
+                           for f in kind if not product or f.name in fields])
+    return kind
+
+
+def web_sessions(spark: SparkSession, base_dir: str, product_fields: Collection[str] | None = None) -> DataFrame:
+    """The session log, on request with only some fields of the hits' product lines."""
+    sessions = read_table(spark, base_dir, "web_sessions")
+    if product_fields is None:
+        return sessions
+    schema = _with_product_fields(sessions.schema, product_fields)
+    return spark.read.schema(schema).parquet(table_path(base_dir, "web_sessions"))
 
 
 def hit_stream(spark: SparkSession, base_dir: str) -> DataFrame:
