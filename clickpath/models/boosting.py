@@ -8,10 +8,11 @@ G_L^2/(H_L+l2) + G_R^2/(H_R+l2) - G^2/(H+l2) and a leaf's value is
 -G / (H + l2).
 
 Work split:
-  * features are binned once (quantile edges for numbers, a frequency
-    vocabulary for text) and the binned rows are checkpointed;
-  * per level, each task builds partial (tree, node, feature, bin) sums of g
-    and h with numpy over its rows, Spark merges them with a groupBy and finds
+  * features are binned once (quantile edges for numbers; every text value is
+    a bin of its own, named by its 64-bit hash, so no vocabulary is kept) and
+    the binned rows are checkpointed;
+  * per level, each task builds (tree, node, feature, bin) sums of g and h with
+    numpy over all its rows, Spark merges them with a groupBy and finds
     the best split of every open node with window and ``max_by`` aggregates;
     only one row per open node reaches the driver;
   * per round, margins are updated by a pass over the rows and checkpointed,
@@ -25,13 +26,15 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType
 
 from clickpath.sources.store import checkpointed
 
@@ -75,10 +78,11 @@ class BoostSettings:
 
 @dataclass
 class Binning:
+    """How feature values become the integers that trees compare."""
+
     numeric: list[str]
     categorical: list[str]
     edges: list[list[float]]
-    vocab: list[list[str]]
 
     @property
     def features(self) -> list[str]:
@@ -88,35 +92,26 @@ class Binning:
     def is_cat(self) -> np.ndarray:
         return np.array([False] * len(self.numeric) + [True] * len(self.categorical))
 
-    def bin_frame(self, pdf: pd.DataFrame) -> np.ndarray:
-        """Bins of every feature: 0 for missing (numbers) or rare/unseen values (text)."""
-        out = np.zeros((len(pdf), len(self.features)), dtype=np.int32)
-        for j, (c, e) in enumerate(zip(self.numeric, self.edges)):
-            x = pd.to_numeric(pdf[c], errors="coerce").to_numpy(dtype="float64", na_value=np.nan)
-            b = np.searchsorted(np.asarray(e, dtype="float64"), x, side="right") + 1
-            out[:, j] = np.where(np.isnan(x), 0, b)
-        off = len(self.numeric)
-        for j, (c, v) in enumerate(zip(self.categorical, self.vocab)):
-            index = {tok: i + 1 for i, tok in enumerate(v)}
-            toks = pdf[c].astype(object).where(pdf[c].notna(), NULL_TOKEN)
-            out[:, off + j] = toks.map(lambda t: index.get(t, 0)).to_numpy(dtype=np.int32)
-        return out
+    def columns(self) -> list[Column]:
+        """One bin column per feature: the rank among the edges (0 if missing), or the text's hash."""
+        out = []
+        for name, edges in zip(self.numeric, self.edges):
+            x = F.col(name).cast("double")
+            above = reduce(lambda n, e: n + (x >= e).cast("bigint"), edges, F.lit(1).cast("bigint"))
+            out.append(F.when(x.isNull() | F.isnan(x), F.lit(0).cast("bigint")).otherwise(above))
+        for name in self.categorical:
+            out.append(F.xxhash64(F.coalesce(F.col(name).cast("string"), F.lit(NULL_TOKEN))))
+        return [c.alias(f"b{j}") for j, c in enumerate(out)]
 
 
 def fit_binning(df: DataFrame, numeric: list[str], categorical: list[str], max_bins: int) -> Binning:
-    """Quantile edges for numbers and the most frequent values of text (bounded sizes)."""
+    """Quantile edges for numbers; text needs no fitting."""
     probs = [i / max_bins for i in range(1, max_bins)]
     edges = []
     if numeric:
         qs = df.select(*[F.col(c).cast("double").alias(c) for c in numeric]).approxQuantile(numeric, probs, 1e-3)
         edges = [sorted(set(q)) for q in qs]
-    vocab = []
-    for c in categorical:
-        tok = F.coalesce(F.col(c).cast("string"), F.lit(NULL_TOKEN))
-        top = (df.groupBy(tok.alias("t")).count()
-               .orderBy(F.desc("count"), F.asc("t")).limit(max_bins - 1).collect())
-        vocab.append([r["t"] for r in top])
-    return Binning(list(numeric), list(categorical), edges, vocab)
+    return Binning(list(numeric), list(categorical), edges)
 
 
 # ---------------------------------------------------------------- trees
@@ -131,7 +126,7 @@ def _uniform(h: np.ndarray, round_: int, tree: int) -> np.ndarray:
 
 def _empty_tree(depth: int) -> dict:
     n = 2 ** (depth + 1) - 1
-    return {"feature": np.full(n, -1, np.int32), "threshold": np.zeros(n, np.int32),
+    return {"feature": np.full(n, -1, np.int32), "threshold": np.zeros(n, np.int64),
             "leaf": np.ones(n, bool), "value": np.zeros(n, np.float64)}
 
 
@@ -164,28 +159,36 @@ def ensemble_margin(bins: np.ndarray, is_cat: np.ndarray, base: float, lr: float
 
 # ---------------------------------------------------------------- training
 
-HIST_SCHEMA = "slot INT, node INT, feature INT, bin INT, g DOUBLE, h DOUBLE"
+HIST_SCHEMA = "slot INT, node INT, feature INT, bin BIGINT, g DOUBLE, h DOUBLE"
+HIST_KEYS = ["slot", "node", "feature", "bin"]
+# Sums a task holds before it hands them on; Spark adds up what a task yields in parts.
+HELD_SUMS = 2_000_000
 
 
 def _binned_rows(df: DataFrame, binning: Binning, label: str, id_cols: list[str], seed: int) -> DataFrame:
-    feats = binning.features
-    keyed = df.select(
-        *[F.col(c) for c in feats],
-        F.col(label).cast("double").alias("__y"),
-        F.xxhash64(F.lit(seed), *[F.col(c) for c in id_cols]).alias("__h"),
-    )
-    names = [f"b{j}" for j in range(len(feats))]
-    schema = ", ".join(f"{n} INT" for n in names) + ", y DOUBLE, hash BIGINT"
-
-    def to_bins(batches):
-        for pdf in batches:
-            b = binning.bin_frame(pdf)
-            out = pd.DataFrame(b, columns=names)
-            out["y"] = pdf["__y"].to_numpy()
-            out["hash"] = pdf["__h"].to_numpy()
-            yield out
-
-    return keyed.mapInPandas(to_bins, schema)
+    row_hash = F.xxhash64(F.lit(seed), *[F.col(c) for c in id_cols])
+    return df.select(*binning.columns(), F.col(label).cast("double").alias("y"), row_hash.alias("hash"))
+
+
+def _bin_matrix(pdf: pd.DataFrame, n_feat: int) -> np.ndarray:
+    return pdf[[f"b{j}" for j in range(n_feat)]].to_numpy(np.int64)
+
+
+def _merged(parts: list[pd.DataFrame]) -> pd.DataFrame:
+    return pd.concat(parts, ignore_index=True).groupby(HIST_KEYS, as_index=False, sort=False).sum()
+
+
+def _summed(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add up a task's partial sums, so that it yields each key once unless they outgrow ``HELD_SUMS``."""
+    held: list[pd.DataFrame] = []
+    for part in parts:
+        held.append(part)
+        if sum(map(len, held)) > HELD_SUMS:
+            held = [_merged(held)]
+            if len(held[0]) > HELD_SUMS // 2:
+                yield held.pop()
+    if held:
+        yield _merged(held)
 
 
 class _Grower:
@@ -208,7 +211,6 @@ class _Grower:
         subsample, mcw = self.settings.subsample, self.settings.min_child_weight
         slot_tree = [t for _, t in self.slots]
         slot_cfg = [c for c, _ in self.slots]
-        n_bins = max(self.settings.max_bins, max((len(v) + 1 for v in self.binning.vocab), default=0)) + 1
 
         for level in range(self.depth):
             active = {s: n for s, n in open_nodes.items() if n and level < max_depths[s]}
@@ -218,38 +220,39 @@ class _Grower:
                 "trees": trees, "active": {s: sorted(n) for s, n in active.items()},
             })
 
-            def hist(batches, level=level, bc=bc):
+            def sums(batches, level=level, bc=bc):
                 payload = bc.value
                 for pdf in batches:
-                    bins = pdf[[f"b{j}" for j in range(n_feat)]].to_numpy(np.int32)
+                    bins = _bin_matrix(pdf, n_feat)
+                    # Number the batch's bins across all features, for one bincount per tree.
+                    coded = [np.unique(bins[:, j], return_inverse=True) for j in range(n_feat)]
+                    values = np.concatenate([v for v, _ in coded])
+                    sizes = [len(v) for v, _ in coded]
+                    owner = np.repeat(np.arange(n_feat), sizes)
+                    codes = np.column_stack([c for _, c in coded]) + np.cumsum([0, *sizes[:-1]])
                     y = pdf["y"].to_numpy()
                     h64 = pdf["hash"].to_numpy().astype(np.int64).view(np.uint64)
-                    frames = []
                     for s, nodes in payload["active"].items():
-                        c = slot_cfg[s]
-                        m = pdf[f"m{c}"].to_numpy()
-                        p = 1.0 / (1.0 + np.exp(-m))
+                        p = 1.0 / (1.0 + np.exp(-pdf[f"m{slot_cfg[s]}"].to_numpy()))
                         g, hh = p - y, p * (1 - p)
                         node = _route(payload["trees"][s], bins, is_cat, level)
                         keep = np.isin(node, nodes) & (_uniform(h64, round_, slot_tree[s]) < subsample)
                         if not keep.any():
                             continue
-                        nk = node[keep]
-                        bk = bins[keep]
-                        key = (nk[:, None] * n_feat + np.arange(n_feat)[None, :]) * n_bins + bk
-                        key = key.ravel()
+                        key = (node[keep][:, None] * len(values) + codes[keep]).ravel()
                         uniq, inv = np.unique(key, return_inverse=True)
-                        gs = np.bincount(inv, weights=np.repeat(g[keep], n_feat))
-                        hs = np.bincount(inv, weights=np.repeat(hh[keep], n_feat))
-                        frames.append(pd.DataFrame({
+                        code = uniq % len(values)
+                        yield pd.DataFrame({
                             "slot": np.full(len(uniq), s, np.int32),
-                            "node": (uniq // (n_feat * n_bins)).astype(np.int32),
-                            "feature": ((uniq // n_bins) % n_feat).astype(np.int32),
-                            "bin": (uniq % n_bins).astype(np.int32),
-                            "g": gs, "h": hs,
-                        }))
-                    if frames:
-                        yield pd.concat(frames, ignore_index=True)
+                            "node": (uniq // len(values)).astype(np.int32),
+                            "feature": owner[code].astype(np.int32),
+                            "bin": values[code],
+                            "g": np.bincount(inv, weights=np.repeat(g[keep], n_feat)),
+                            "h": np.bincount(inv, weights=np.repeat(hh[keep], n_feat)),
+                        })
+
+            def hist(batches, sums=sums):
+                return _summed(sums(batches))
 
             partial = state.mapInPandas(hist, HIST_SCHEMA)
             splits = self._best_splits(partial, lambdas, mcw).collect()
@@ -275,10 +278,10 @@ class _Grower:
         return trees
 
     def _best_splits(self, partial: DataFrame, lambdas: list[float], mcw: float) -> DataFrame:
-        # One exchange by (slot, node) serves the merge, the per-feature window
-        # and the per-node choice; tasks already emit one row per key.
-        hist = (partial.repartition("slot", "node")
-                .groupBy("slot", "node", "feature", "bin").agg(F.sum("g").alias("g"), F.sum("h").alias("h")))
+        # Merged by the full key first, so that a root node's task gets one row for each value;
+        # one more exchange then serves both the per-feature window and the choice per node.
+        hist = (partial.groupBy(*HIST_KEYS).agg(F.sum("g").alias("g"), F.sum("h").alias("h"))
+                .repartition("slot", "node"))
         cat_ids = [j for j, c in enumerate(self.binning.is_cat) if c]
         is_cat = F.col("feature").isin(cat_ids) if cat_ids else F.lit(False)
         group = Window.partitionBy("slot", "node", "feature")
@@ -296,7 +299,7 @@ class _Grower:
                                       F.col("hl"), F.col("gr"), F.col("hr")))
         return h.groupBy("slot", "node").agg(
             F.first("g_tot").alias("G"), F.first("h_tot").alias("H"),
-            F.max_by(cand, F.when(valid, F.struct(gain, -F.col("feature"), -F.col("bin")))).alias("best"),
+            F.max_by(cand, F.when(valid, F.struct(gain, -F.col("feature"), F.bitwise_not("bin")))).alias("best"),
         )
 
 
@@ -307,8 +310,9 @@ def fit_many(df: DataFrame, label: str, id_cols: list[str], options: list[BoostO
         o.validate()
     if not (0 < settings.subsample <= 1) or settings.rounds < 1 or settings.max_bins < 2:
         raise ValueError("subsample must be in (0, 1], rounds >= 1 and max_bins >= 2")
+    df = checkpointed(df.select(*dict.fromkeys([*settings.numeric, *settings.categorical, *id_cols, label])))
     binning = fit_binning(df, settings.numeric, settings.categorical, settings.max_bins)
-    rows = checkpointed(_binned_rows(df, binning, label, id_cols, settings.seed))
+    rows = _binned_rows(df, binning, label, id_cols, settings.seed)
     stats = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("pos")).collect()[0]
     n, pos = int(stats["n"]), float(stats["pos"] or 0.0)
     rate = min(max(pos / n if n else 0.5, 1e-6), 1 - 1e-6)
@@ -331,7 +335,7 @@ def fit_many(df: DataFrame, label: str, id_cols: list[str], options: list[BoostO
 
         def update(batches, bc=bc):
             for pdf in batches:
-                bins = pdf[[f"b{j}" for j in range(n_feat)]].to_numpy(np.int32)
+                bins = _bin_matrix(pdf, n_feat)
                 for ci, ts in enumerate(bc.value):
                     acc = np.zeros(len(pdf))
                     for t in ts:
@@ -355,24 +359,19 @@ class BoostedTreesModel:
         self.options, self.settings, self.binning = options, settings, binning
         self.base, self.rounds = base, rounds
 
-    def predict_proba(self, pdf: pd.DataFrame) -> np.ndarray:
-        bins = self.binning.bin_frame(pdf)
-        m = ensemble_margin(bins, self.binning.is_cat, self.base, self.settings.learning_rate,
-                            self.rounds, self.options.max_tree_depth)
-        return 1.0 / (1.0 + np.exp(-m))
-
     def transform(self, df: DataFrame, output: str = "p") -> DataFrame:
-        """Append the probability of label 1 as ``output``, scoring in Arrow batches."""
+        """Append the probability of label 1 as ``output``; only the bins go through Python."""
         bc = df.sparkSession.sparkContext.broadcast(self)
-        schema = StructType([*df.schema.fields, StructField(output, DoubleType())])
 
-        def score(batches):
+        @F.pandas_udf(DoubleType())
+        def probability(*bins: pd.Series) -> pd.Series:
             model = bc.value
-            for pdf in batches:
-                pdf[output] = model.predict_proba(pdf) if len(pdf) else np.zeros(0)
-                yield pdf
+            margin = ensemble_margin(np.column_stack([b.to_numpy(np.int64) for b in bins]), model.binning.is_cat,
+                                     model.base, model.settings.learning_rate, model.rounds,
+                                     model.options.max_tree_depth)
+            return pd.Series(1.0 / (1.0 + np.exp(-margin)))
 
-        return df.mapInPandas(score, schema)
+        return df.withColumn(output, probability(*self.binning.columns()))
 
     # persistence: the trees are data, written as rows with array columns
     def write(self):
@@ -387,12 +386,12 @@ class BoostedTreesModel:
         rounds: list[list[dict]] = [[] for _ in range(n_rounds)]
         for r in sorted(rows, key=lambda r: (r["round"], r["tree"])):
             rounds[r["round"]].append({
-                "feature": np.array(r["feature"], np.int32), "threshold": np.array(r["threshold"], np.int32),
+                "feature": np.array(r["feature"], np.int32), "threshold": np.array(r["threshold"], np.int64),
                 "leaf": np.array(r["leaf"], bool), "value": np.array(r["value"], np.float64),
             })
         b = meta["binning"]
         return BoostedTreesModel(BoostOptions(**meta["options"]), BoostSettings(**meta["settings"]),
-                                 Binning(b["numeric"], b["categorical"], b["edges"], b["vocab"]),
+                                 Binning(**b),
                                  meta["base"], rounds)
 
 
@@ -405,11 +404,10 @@ class _Writer:
         m = self.model
         meta = {"options": asdict(m.options), "settings": asdict(m.settings), "base": m.base,
                 "n_rounds": len(m.rounds),
-                "binning": {"numeric": m.binning.numeric, "categorical": m.binning.categorical,
-                            "edges": m.binning.edges, "vocab": m.binning.vocab}}
+                "binning": asdict(m.binning)}
         spark.createDataFrame([(json.dumps(meta),)], "json STRING").write.parquet(f"{path}/meta")
         rows = [(ri, ti, t["feature"].tolist(), t["threshold"].tolist(), t["leaf"].tolist(), t["value"].tolist())
                 for ri, trees in enumerate(m.rounds) for ti, t in enumerate(trees)]
-        schema = ("round INT, tree INT, feature ARRAY<INT>, threshold ARRAY<INT>, leaf ARRAY<BOOLEAN>, "
+        schema = ("round INT, tree INT, feature ARRAY<INT>, threshold ARRAY<BIGINT>, leaf ARRAY<BOOLEAN>, "
                   "value ARRAY<DOUBLE>")
         spark.createDataFrame(rows, schema).write.parquet(f"{path}/trees")

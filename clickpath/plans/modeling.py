@@ -11,6 +11,7 @@ same session table is stored.
 from __future__ import annotations
 
 import itertools
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,33 +59,25 @@ def _counts(rows: DataFrame, name: str) -> DataFrame:
 
 # ------------------------------------------------------------ training
 
-def _basic_rows(sessions, date_range, labels=None):
-    return basic_features_of(sessions, date_range, labels)
-
-
-def _session_rows(sessions, date_range, labels=None):
-    return session_rows(sessions, date_range, labels)
-
-
 def fit_basic(sessions: DataFrame, labels: DataFrame | None = None):
-    rows = _basic_rows(sessions, TRAIN_RANGE, labels)
+    rows = store.checkpointed(basic_features_of(sessions, TRAIN_RANGE, labels))
     return clf.fit_logistic(rows, LABEL, BASIC_FEATURES, []), rows
 
 
 def fit_session(sessions: DataFrame, labels: DataFrame | None = None, date_range=TRAIN_RANGE):
-    rows = _session_rows(sessions, date_range, labels)
+    rows = store.checkpointed(session_rows(sessions, date_range, labels))
     return clf.fit_logistic(rows, LABEL, NUMERIC_FEATURES, CATEGORICAL_FEATURES), rows
 
 
 def fit_boosted(sessions: DataFrame, labels: DataFrame | None = None, options: BoostOptions | None = None,
                 settings: BoostSettings | None = None):
-    rows = _session_rows(sessions, TRAIN_RANGE, labels)
+    rows = store.checkpointed(session_rows(sessions, TRAIN_RANGE, labels))
     model = clf.fit_boosted(rows, LABEL, NUMERIC_FEATURES, CATEGORICAL_FEATURES, ID_COLS, options, settings)
     return model, rows
 
 
 def fit_neural(sessions: DataFrame, labels: DataFrame | None = None):
-    rows = _session_rows(sessions, TRAIN_RANGE, labels)
+    rows = store.checkpointed(session_rows(sessions, TRAIN_RANGE, labels))
     return clf.fit_neural(rows, LABEL, NUMERIC_FEATURES, CATEGORICAL_FEATURES), rows
 
 
@@ -141,8 +134,8 @@ def _evaluation(scored: DataFrame, name: str) -> DataFrame:
 
 def _eval_rows(sessions: DataFrame, name: str, labels=None) -> DataFrame:
     if name == BASIC_MODEL:
-        return _basic_rows(sessions, EVAL_RANGE, labels)
-    return _session_rows(sessions, EVAL_RANGE, labels)
+        return basic_features_of(sessions, EVAL_RANGE, labels)
+    return session_rows(sessions, EVAL_RANGE, labels)
 
 
 def _evaluate(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -190,7 +183,7 @@ def predictions_of(model, rows: DataFrame) -> DataFrame:
 
 
 def scoring_rows(sessions: DataFrame, labels=None) -> DataFrame:
-    return with_session_id(_session_rows(sessions, SCORE_RANGE, labels)).select(SESSION_ID, LABEL, *FEATURES)
+    return with_session_id(session_rows(sessions, SCORE_RANGE, labels)).select(SESSION_ID, LABEL, *FEATURES)
 
 
 def _predict(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -266,17 +259,16 @@ def tune_boosted_options(spark: SparkSession, base_dir: str, grid: dict | None =
             for l2, d, t in itertools.product(grid["l2_reg"], grid["max_tree_depth"], grid["num_parallel_tree"])]
     sessions = tables.web_sessions(spark, base_dir)
     labels = store.checkpointed(labels_of(sessions))
-    train = _session_rows(sessions, TRAIN_RANGE, labels)
+    train = session_rows(sessions, TRAIN_RANGE, labels)
     settings = BoostSettings(numeric=NUMERIC_FEATURES, categorical=CATEGORICAL_FEATURES)
     models = fit_many(train.filter(F.col(LABEL).isNotNull()), LABEL, ID_COLS, sets, settings)
-    evaluation = _session_rows(sessions, EVAL_RANGE, labels)
-    results = None
-    for i, (opt, model) in enumerate(zip(sets, models)):
-        auc = exact_auc(clf.score(model, evaluation), [], "p", LABEL).select(
-            F.lit(opt.l2_reg).alias("l2_reg"), F.lit(opt.max_tree_depth).cast("int").alias("max_tree_depth"),
-            F.lit(opt.num_parallel_tree).cast("int").alias("num_parallel_tree"), "roc_auc")
-        results = auc if results is None else results.unionByName(auc)
-    rows = results.collect()
+    scored = store.checkpointed(session_rows(sessions, EVAL_RANGE, labels))
+    for i, model in enumerate(models):
+        scored = clf.score(model, scored, f"p{i}")
+    each = F.explode(F.array(*[F.struct(F.lit(i).alias("set"), F.col(f"p{i}").alias("p")) for i in range(len(sets))]))
+    by_set = exact_auc(scored.select(LABEL, each.alias("s")).select(LABEL, "s.*"), ["set"], "p", LABEL)
+    aucs = {r["set"]: r["roc_auc"] for r in by_set.collect()}
+    rows = [{**asdict(options), "roc_auc": aucs.get(i)} for i, options in enumerate(sets)]
     best = max(rows, key=lambda r: (r["roc_auc"] if r["roc_auc"] is not None else float("-inf"),
                                     -r["max_tree_depth"], -r["l2_reg"], -r["num_parallel_tree"]))
     out = [(r["l2_reg"], r["max_tree_depth"], r["num_parallel_tree"], r["roc_auc"], r is best) for r in rows]
@@ -291,7 +283,7 @@ def train_neural_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     model, rows = fit_neural(sessions, labels)
     clf.save(model, NEURAL_MODEL, clf.NEURAL, lineage=_lineage(base_dir))
     n = rows.count()
-    metrics = _evaluation(clf.score(model, _session_rows(sessions, EVAL_RANGE, labels)), NEURAL_MODEL)
+    metrics = _evaluation(clf.score(model, session_rows(sessions, EVAL_RANGE, labels)), NEURAL_MODEL)
     return metrics.select("model_name", F.lit(n).cast("bigint").alias("training_rows"), "evaluated_rows",
                           "roc_auc", "model_quality")
 
@@ -300,7 +292,7 @@ def select_best_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train logistic, boosted-tree and neural candidates and store the best as ``best_model``."""
     sessions = tables.web_sessions(spark, base_dir)
     labels = store.checkpointed(labels_of(sessions))
-    evaluation = store.checkpointed(_session_rows(sessions, EVAL_RANGE, labels))
+    evaluation = store.checkpointed(session_rows(sessions, EVAL_RANGE, labels))
     candidates = {}
     for name in (SESSION_MODEL, BOOSTED_MODEL, NEURAL_MODEL):
         fitter, kind = _FITTERS[name]
@@ -323,7 +315,7 @@ def train_session_model_cutoff(spark: SparkSession, base_dir: str, cutoff: str =
     train_labels = labels_of(sessions, cutoff=cutoff)
     model, rows = fit_session(sessions, train_labels)
     stats = _counts(rows, SESSION_MODEL).collect()[0]
-    metrics = _evaluation(clf.score(model, _session_rows(sessions, EVAL_RANGE)), SESSION_MODEL)
+    metrics = _evaluation(clf.score(model, session_rows(sessions, EVAL_RANGE)), SESSION_MODEL)
     return metrics.select(
         F.lit(stats["training_rows"]).cast("bigint").alias("training_rows"),
         F.lit(stats["positive_rows"]).cast("bigint").alias("training_positives"),
@@ -353,9 +345,9 @@ def rolling_retrain_backtest(spark: SparkSession, base_dir: str, months: tuple[s
         train_labels = labels_of(sessions, cutoff=f"{end}31")
         model, rows = fit_session(sessions, train_labels, (f"{start}01", f"{end}31"))
         n_train = rows.count()
-        ev = _evaluation(clf.score(model, _session_rows(sessions, (f"{month}01", f"{month}31"), all_labels)
+        ev = _evaluation(clf.score(model, session_rows(sessions, (f"{month}01", f"{month}31"), all_labels)
                                    .withColumn("__y", F.col(LABEL))), month).collect()[0]
-        positives = _session_rows(sessions, (f"{month}01", f"{month}31"), all_labels).agg(
+        positives = session_rows(sessions, (f"{month}01", f"{month}31"), all_labels).agg(
             F.coalesce(F.sum(LABEL), F.lit(0))).collect()[0][0]
         results.append((month, n_train, int(ev["evaluated_rows"] or 0), int(positives), ev["roc_auc"]))
         month = _month_add(month, 1)

@@ -71,3 +71,15 @@ def test_predictions_are_ranked_without_gaps(spark, mid_dir):
     probs = out.select(F.aggregate(F.transform("predicted_will_buy_on_return_visit_probs", lambda x: x["prob"]),
                                    F.lit(0.0), lambda a, b: a + b).alias("s")).collect()
     assert all(abs(r["s"] - 1.0) < 1e-9 for r in probs)
+
+
+def test_boosted_trees_see_every_text_value(spark):
+    # Forty-five common countries tell nothing; the rarest one always buys.
+    rows = [(i * 100 + k, f"country {i:02d}", k % 2) for i in range(45) for k in range(40)]
+    rows += [(9000 + k, "rare", 1) for k in range(20)]
+    df = spark.createDataFrame(rows, "id BIGINT, country STRING, y BIGINT")
+    model = clf.fit_boosted(df, "y", [], ["country"], ["id"], BoostOptions(num_parallel_tree=1, max_tree_depth=3),
+                            BoostSettings(rounds=3, subsample=1.0))
+    asked = spark.createDataFrame([("rare",), ("country 03",), ("never seen",), (None,)], "country STRING")
+    p = {r["country"]: r["p"] for r in clf.score(model, asked).collect()}
+    assert p["rare"] > 0.65 and all(abs(p[c] - 0.5) < 0.1 for c in ("country 03", "never seen", None))
