@@ -22,18 +22,12 @@ from pyspark.sql import functions as F
 
 from clickpath.sources.store import checkpointed
 
-# The offsets table holds one row per (range partition, group).  Broadcast it
-# only while it is this small; with many tiny groups a shuffle join is used.
-BROADCAST_OFFSET_ROWS = 200_000
-
 _PID, _MID, _FIRST = "__pid", "__mid", "__first"
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], broadcast: bool) -> DataFrame:
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
-    if broadcast:
-        renamed = F.broadcast(renamed)
     cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys])
     out = left.join(renamed, cond, "inner")
     return out.drop(*[f"__r_{k}" for k in keys])
@@ -71,8 +65,7 @@ def row_numbers(
         parts.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
         .select(_PID, *partition_by, "__offset", _FIRST)
     )
-    small = offsets.count() <= BROADCAST_OFFSET_ROWS
-    joined = _null_safe_join(tagged, offsets, [_PID, *partition_by], broadcast=small)
+    joined = _null_safe_join(tagged, offsets, [_PID, *partition_by])
     numbered = joined.withColumn(name, F.col("__offset") + (F.col(_MID) - F.col(_FIRST)) + 1)
     return numbered.drop(_PID, _MID, _FIRST, "__offset")
 
@@ -102,8 +95,7 @@ def running_sums(
             *[F.coalesce(F.sum(f"{k}__tot").over(before), F.lit(0)).alias(f"{k}__off") for k in values],
         )
     )
-    small = offsets.count() <= BROADCAST_OFFSET_ROWS
-    joined = _null_safe_join(tagged, offsets, [_PID, *partition_by], broadcast=small)
+    joined = _null_safe_join(tagged, offsets, [_PID, *partition_by])
     end = Window.currentRow if inclusive else -1
     local = Window.partitionBy(_PID, *partition_by).orderBy(_MID).rowsBetween(Window.unboundedPreceding, end)
     out = joined

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import itertools
 from dataclasses import asdict
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpath.functions.expressions import model_quality
@@ -21,6 +22,7 @@ from clickpath.models import classifiers as clf
 from clickpath.models.boosting import BoostOptions, BoostSettings, fit_many
 from clickpath.operators.evaluation import exact_auc
 from clickpath.operators.ranking import row_numbers
+from clickpath.plans.common import with_global
 from clickpath.plans.features import (
     BASIC_FEATURES,
     CATEGORICAL_FEATURES,
@@ -159,6 +161,62 @@ def evaluate_boosted_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return _evaluate(spark, base_dir, BOOSTED_MODEL)
 
 
+PERIODS = {"evaluate": EVAL_RANGE, "score": SCORE_RANGE}
+
+
+def compare_stored_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """ROC AUC and log loss of the three stored models on the same first visits, for two periods."""
+    names = [BASIC_MODEL, SESSION_MODEL, BOOSTED_MODEL]
+    models = [stored_model(spark, base_dir, name) for name in names]
+    sessions = tables.web_sessions(spark, base_dir)
+    labels = store.checkpointed(labels_of(sessions))
+    scored = store.checkpointed(reduce(DataFrame.unionAll, [
+        session_rows(sessions, dates, labels).withColumn("period", F.lit(period)) for period, dates in PERIODS.items()]))
+    for k, model in enumerate(models):
+        scored = clf.score(model, scored, f"p{k}")
+    each = F.array(*[F.struct(F.lit(k).alias("place"), F.lit(name).alias("model_name"), F.col(f"p{k}").alias("p"))
+                     for k, name in enumerate(names)])
+    keys = ["period", "place", "model_name"]
+    long = store.checkpointed(scored.select("period", LABEL, F.inline(each)))
+    p = F.greatest(F.least("p", F.lit(1 - 1e-15)), F.lit(1e-15))
+    loss = -F.avg(F.when(F.col(LABEL) == 1, F.log(p)).otherwise(F.log(1 - p)))
+    before = Window.partitionBy("period").orderBy("place")  # three rows for each period
+    return exact_auc(long, keys, "p", LABEL).join(long.groupBy(*keys).agg(loss.alias("log_loss")), keys).select(
+        "period", "model_name", "rows", "positives", "roc_auc", model_quality("roc_auc").alias("model_quality"),
+        (F.col("roc_auc") - F.lag("roc_auc").over(before)).alias("gain"), "log_loss")
+
+
+FEATURE_GROUPS = {
+    "none": [],
+    "progress": ["latest_ecommerce_progress"],
+    "behaviour": ["bounces", "time_on_site", "pageviews"],
+    "source": ["source", "medium", "channelGrouping"],
+    "device": ["deviceCategory"],
+    "country": ["country"],
+}
+
+
+def feature_group_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much ROC AUC the nine-feature logistic model loses without each group of features.
+
+    All models are fitted on the same training rows and score the same
+    evaluation rows; none is stored.
+    """
+    sessions = tables.web_sessions(spark, base_dir)
+    labels = store.checkpointed(labels_of(sessions))
+    training = store.checkpointed(session_rows(sessions, TRAIN_RANGE, labels))
+    scored = store.checkpointed(session_rows(sessions, EVAL_RANGE, labels))
+    for group, left_out in FEATURE_GROUPS.items():
+        numeric, categorical = ([c for c in kind if c not in left_out] for kind in (NUMERIC_FEATURES, CATEGORICAL_FEATURES))
+        scored = clf.score(clf.fit_logistic(training, LABEL, numeric, categorical), scored, f"p_{group}")
+    each = F.array(*[F.struct(F.lit(group).alias("left_out"), F.col(f"p_{group}").alias("p")) for group in FEATURE_GROUPS])
+    aucs = store.checkpointed(exact_auc(scored.select(LABEL, F.inline(each)), ["left_out"], "p", LABEL))
+    full = aucs.filter("left_out = 'none'").select(F.col("roc_auc").alias("full_auc"))
+    return with_global(aucs, full).select(
+        "left_out", F.lit(training.count()).cast("bigint").alias("training_rows"), F.col("rows").alias("evaluated_rows"),
+        "roc_auc", (F.col("full_auc") - F.col("roc_auc")).alias("auc_loss"))
+
+
 # ------------------------------------------------------------ prediction
 
 def predictions_of(model, rows: DataFrame) -> DataFrame:

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from clickpath.functions.expressions import is_bad_action, yyyymmdd_to_date
 from clickpath.plans.common import row_fingerprint
-from clickpath.sources import tables
+from clickpath.sources import store, tables
+from clickpath.sources.schemas import SCHEMAS
+
+SESSION_TABLE = "sessions"
 
 
 def invalid_reason() -> F.Column:
@@ -44,6 +47,45 @@ def load_session_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return s.filter(invalid_reason().isNull())
 
 
+def session_table(spark: SparkSession) -> DataFrame | None:
+    """The session table as ``load_session_table`` last wrote it; a filter on ``date`` reads only those days."""
+    return store.read_table_snapshot(spark, SESSION_TABLE, schema=SCHEMAS["web_sessions"])
+
+
+def load_session_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the valid rows of the export, each distinct one once, as the session table, by date.
+
+    Returns the rows read, invalid, repeated and loaded for each date.  A rerun
+    replaces the table.
+    """
+    export = tables.web_sessions(spark, base_dir)
+    valid = export.filter(invalid_reason().isNull())
+    once = valid.withColumn("__row", row_fingerprint(valid)).dropDuplicates(["date", "__row"]).drop("__row")
+    # Rebalancing gives each date few files, and splits a date that holds too much for one.
+    store.write_table(once.hint("rebalance", "date"), SESSION_TABLE, lineage=base_dir, partition_by=["date"])
+    loaded = session_table(spark).groupBy(F.col("date").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    read = export.groupBy("date").agg(
+        F.count(F.lit(1)).alias("input_rows"), F.count_if(invalid_reason().isNotNull()).alias("invalid_rows"))
+    loaded_rows = F.coalesce("n", F.lit(0)).cast("bigint")
+    return read.join(loaded, F.col("date") == F.col("day"), "left").select(
+        "date", "input_rows", "invalid_rows",
+        (F.col("input_rows") - F.col("invalid_rows") - loaded_rows).alias("repeated_rows"),
+        loaded_rows.alias("loaded_rows"))
+
+
+LOAD_SESSION_TABLE_SQL = """
+WITH r AS (
+  SELECT date, md5(CAST(to_json(s) AS VARCHAR)) AS fp,
+         fullVisitorId IS NOT NULL AND visitId IS NOT NULL AND COALESCE(regexp_full_match(date, '[0-9]{8}'), false)
+           AND try_strptime(date, '%Y%m%d') IS NOT NULL AS valid
+  FROM web_sessions s)
+SELECT date, COUNT(*)::BIGINT AS input_rows, COUNT(*) FILTER (WHERE NOT valid)::BIGINT AS invalid_rows,
+       (COUNT(*) FILTER (WHERE valid) - COUNT(DISTINCT fp) FILTER (WHERE valid))::BIGINT AS repeated_rows,
+       COUNT(DISTINCT fp) FILTER (WHERE valid)::BIGINT AS loaded_rows
+FROM r GROUP BY 1
+"""
+
+
 def session_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of data-quality problems per reporting day (NULL date its own row)."""
     s = tables.web_sessions(spark, base_dir)

@@ -21,6 +21,7 @@ from datetime import datetime, timezone
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 STORE_CONF = "clickpath.store.dir"
 COMMIT_SCHEMA = "name STRING, kind STRING, version STRING, path STRING, lineage STRING, committed_at TIMESTAMP"
@@ -92,11 +93,19 @@ def write_table(df: DataFrame, name: str, root: str | None = None, lineage: str
     return path
 
 
-def read_table_snapshot(spark: SparkSession, name: str, root: str | None = None) -> DataFrame | None:
+def read_table_snapshot(spark: SparkSession, name: str, root: str | None = None,
+                        schema: str | None = None) -> DataFrame | None:
+    """The newest version of table ``name``, or None.
+
+    ``schema`` keeps the types and order of columns that the table is
+    partitioned by, which would else be guessed from folder names and come last.
+    """
     commit = latest_commit(spark, name, "table", root)
     if commit is None:
         return None
-    return spark.read.parquet(commit["path"])
+    if schema is None:
+        return spark.read.parquet(commit["path"])
+    return spark.read.schema(schema).parquet(commit["path"]).select(StructType.fromDDL(schema).names)
 
 
 def save_model(model, name: str, kind: str, root: str | None = None, lineage: str = "") -> str:

@@ -83,3 +83,32 @@ def test_boosted_trees_see_every_text_value(spark):
     asked = spark.createDataFrame([("rare",), ("country 03",), ("never seen",), (None,)], "country STRING")
     p = {r["country"]: r["p"] for r in clf.score(model, asked).collect()}
     assert p["rare"] > 0.65 and all(abs(p[c] - 0.5) < 0.1 for c in ("country 03", "never seen", None))
+
+
+def test_stored_models_are_compared_on_the_same_visits_and_left_alone(spark, mid_dir, train_rows):
+    clf.save(_boosted(train_rows, l2_reg=0.1, num_parallel_tree=1, max_tree_depth=3), modeling.BOOSTED_MODEL, clf.BOOSTED)
+    for name in (modeling.BASIC_MODEL, modeling.SESSION_MODEL):
+        modeling.stored_model(spark, mid_dir, name)
+    names = [modeling.BASIC_MODEL, modeling.SESSION_MODEL, modeling.BOOSTED_MODEL]
+    versions = [clf.load(spark, name)[1]["version"] for name in names]
+    compared = {(r["period"], r["model_name"]): r for r in modeling.compare_stored_models(spark, mid_dir).collect()}
+    assert set(compared) == {(period, name) for period in ("evaluate", "score") for name in names}
+    assert [clf.load(spark, name)[1]["version"] for name in names] == versions
+    for job, name in ((modeling.evaluate_session_model, names[1]), (modeling.evaluate_boosted_model, names[2])):
+        alone, row = job(spark, mid_dir).collect()[0], compared["evaluate", name]
+        assert row["rows"] == alone["evaluated_rows"] and row["roc_auc"] == pytest.approx(alone["roc_auc"])
+    for period in ("evaluate", "score"):
+        rows = [compared[period, name] for name in names]
+        assert len({(r["rows"], r["positives"]) for r in rows}) == 1 and all(r["log_loss"] > 0 for r in rows)
+        assert rows[0]["gain"] is None
+        assert rows[2]["gain"] == pytest.approx(rows[2]["roc_auc"] - rows[1]["roc_auc"])
+
+
+def test_feature_groups_are_left_out_on_unchanged_rows(spark, mid_dir, train_rows):
+    rows = {r["left_out"]: r for r in modeling.feature_group_importance(spark, mid_dir).collect()}
+    assert set(rows) == {"none", "progress", "behaviour", "source", "device", "country"}
+    assert {r["training_rows"] for r in rows.values()} == {train_rows.count()}
+    assert len({r["evaluated_rows"] for r in rows.values()}) == 1
+    assert rows["none"]["auc_loss"] == 0
+    for r in rows.values():
+        assert r["auc_loss"] == pytest.approx(rows["none"]["roc_auc"] - r["roc_auc"])
