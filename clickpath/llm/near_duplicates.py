@@ -39,6 +39,10 @@ COORDINATES = 64
 #: Large nodes in which a document is compared before its links are counted.
 LARGE_NODES = 6
 
+#: Chance that all pairs which tie two groups of a node are no links, at which no more are proposed.  The first
+#: look at large nodes can leave more to chance, as all of them are compared again for what is not linked yet.
+DOUBT, FIRST_DOUBT = 0.001, 0.5
+
 _SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -114,20 +118,21 @@ def _small_nodes(classes: DataFrame, trees: int, branches: int, depth: int, node
     return reduce(DataFrame.unionAll, found), checkpointed(dealt.unionAll(ties))
 
 
-def _propose(percent: int, margin: int):
+def _propose(percent: int, margin: int, doubt_left: float):
     """Compare all documents of each node by their signatures.
 
     Signatures may understate a link by ``margin`` standard deviations.  Pairs are
     proposed from the most alike down, and only between documents that earlier pairs
-    have not yet joined: one path of links is enough.  As a pair may fail on full sets, two groups count as joined when enough pairs tie them for
-    all to fail in one case in a thousand at most.
+    have not yet joined: one path of links is enough.  As a pair may fail on full
+    sets, two groups count as joined when enough pairs tie them for all to fail with a
+    probability of ``doubt_left`` at most.
     """
     share = percent / 100
     spread = (share * (1 - share) / COORDINATES) ** 0.5
     possible = share - margin * spread
     #: For each number of equal coordinates, the log-probability that the pair is no link.
     doubts = [log(max(0.5 * erfc((n / COORDINATES - share) / spread / 2**0.5), 1e-12)) for n in range(COORDINATES + 1)]
-    enough = log(0.001)
+    enough = log(doubt_left)
 
     def compare(marks: np.ndarray, linked: np.ndarray) -> Iterator[tuple[int, int]]:
         alike = (marks[:, None, :] == marks[None, :, :]).sum(axis=2)
@@ -183,13 +188,13 @@ def _with_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | N
         yield None
 
 
-def _pairs(nodes: DataFrame, classes: DataFrame, percent: int, margin: int) -> DataFrame:
+def _pairs(nodes: DataFrame, classes: DataFrame, percent: int, margin: int, doubt_left: float = DOUBT) -> DataFrame:
     """Pairs (a, b) to confirm, from rows (node, doc, linked) where equal ``linked`` needs no more links."""
     kind = classes.schema["doc"].dataType
     return (
         nodes.join(classes, "doc").repartition("node").sortWithinPartitions("node")
         .select("node", "doc", "signature", "linked")
-        .mapInArrow(_propose(percent, margin), T.StructType([T.StructField(c, kind) for c in "ab"]))
+        .mapInArrow(_propose(percent, margin, doubt_left), T.StructType([T.StructField(c, kind) for c in "ab"]))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a <> b").distinct()
     )
 
@@ -266,8 +271,10 @@ def near_duplicates(
     small, large = _small_nodes(classes, trees, branches, depth, node_size)
     fullest = Window.partitionBy("doc").orderBy(F.desc("size"), "node")
     first = large.withColumn("place", F.row_number().over(fullest)).filter(F.col("place") <= LARGE_NODES)
-    pairs = checkpointed(_pairs(
-        small.unionAll(first.select("node", "doc")).withColumn("linked", F.xxhash64("doc")), classes, percent, 4))
+    alone = F.xxhash64("doc").alias("linked")
+    pairs = checkpointed(
+        _pairs(small.select("node", "doc", alone), classes, percent, 4)
+        .unionAll(_pairs(first.select("node", "doc", alone), classes, percent, 4, FIRST_DOUBT)).distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("wanted")).unionAll(large.select("doc")).distinct()
     shingles = _shingles(docs, wanted, width, id_col, text_col)
     found = components(_confirmed(pairs, shingles, percent))
