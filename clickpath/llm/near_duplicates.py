@@ -19,7 +19,7 @@ pair in 65,000 to chance.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from math import erfc, log
 
@@ -39,9 +39,18 @@ COORDINATES = 64
 #: Large nodes in which a document is compared before its links are counted.
 LARGE_NODES = 6
 
-#: Chance that all pairs which tie two groups of a node are no links, at which no more are proposed.  The first
-#: look at large nodes can leave more to chance, as all of them are compared again for what is not linked yet.
-DOUBT, FIRST_DOUBT = 0.001, 0.5
+#: Standard deviations by which signatures may understate a link.
+MARGIN = 4
+
+#: Chance that all pairs which tie two groups of a node are no links, at which the first look proposes no more; in
+#: small nodes and in large ones.  What these pairs do not link is compared again in full.
+DOUBT, LARGE_DOUBT = 0.001, 0.5
+
+#: Documents on each side of a comparison between groups, and how many of them each is first tried with.
+BLOCK, MOST_ALIKE = 256, 2
+
+#: From a node's signatures, set sizes, groups and whether a document seeks links: the two sides of pairs to confirm.
+Compare = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[list[int], list[int]]]
 
 _SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -94,7 +103,7 @@ def _branches(node: Column, signature: Column, branches: int) -> Column:
 
 
 def _small_nodes(classes: DataFrame, trees: int, branches: int, depth: int, node_size: int) -> tuple[DataFrame, DataFrame]:
-    """Branch all trees; return small nodes, and blocks of those that stay large, as rows (node, doc)."""
+    """Branch all trees; return small nodes, and those that stay large, as rows (node, doc) and (node, doc, size)."""
     roots = F.explode(F.flatten(F.array(*[_branches(F.lit(-1 - t), F.col("signature"), branches) for t in range(trees)])))
     level = classes.select("doc", roots.alias("node"))
     found = []
@@ -107,6 +116,11 @@ def _small_nodes(classes: DataFrame, trees: int, branches: int, depth: int, node
             level = level.join(classes, "doc").select(
                 "doc", F.explode(_branches(F.col("node"), F.col("signature"), branches)).alias("node")
             )
+    return reduce(DataFrame.unionAll, found), level
+
+
+def _blocks(level: DataFrame, node_size: int) -> DataFrame:
+    """Deal large nodes into blocks at random, tied by two documents that are in every block of a node."""
     blocks = F.ceil(F.col("size") / node_size)
     dealt = level.select(F.xxhash64("node", F.pmod(F.xxhash64("doc", "node"), blocks)).alias("node"), "doc", "size")
     drawn = F.struct(F.xxhash64("node", "doc").alias("draw"), F.col("doc").alias("doc"))
@@ -115,35 +129,50 @@ def _small_nodes(classes: DataFrame, trees: int, branches: int, depth: int, node
         .select("node", "size", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"), "a", "b")
         .select(F.xxhash64("node", "block").alias("node"), F.explode(F.array("a.doc", "b.doc")).alias("doc"), "size")
     )
-    return reduce(DataFrame.unionAll, found), checkpointed(dealt.unionAll(ties))
+    return dealt.unionAll(ties)
+
 
+def _possible(marks: np.ndarray, sizes: np.ndarray, others: np.ndarray, other_sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Number of equal coordinates of each two documents, and whether they can be linked.
+
+    Signatures may understate a link by ``MARGIN`` standard deviations.  ``sizes`` has
+    the shingles of each document and how many of them others can have too: two
+    documents have no more in common than the lesser of these numbers.
+    """
+    alike = np.zeros((len(marks), len(others)), np.uint8)
+    for k in range(COORDINATES):
+        alike += marks[:, k, None] == others[None, :, k]
+    share = percent / 100
+    least = share * COORDINATES - MARGIN * (share * (1 - share) * COORDINATES) ** 0.5
+    common = np.minimum(sizes[:, None, 1], other_sizes[None, :, 1])
+    fits = 100 * common >= percent * (sizes[:, None, 0] + other_sizes[None, :, 0] - common)
+    return alike, fits & (alike >= least)
 
-def _propose(percent: int, margin: int, doubt_left: float):
-    """Compare all documents of each node by their signatures.
 
-    Signatures may understate a link by ``margin`` standard deviations.  Pairs are
-    proposed from the most alike down, and only between documents that earlier pairs
-    have not yet joined: one path of links is enough.  As a pair may fail on full
-    sets, two groups count as joined when enough pairs tie them for all to fail with a
-    probability of ``doubt_left`` at most.
+def _likely_links(percent: int, doubt_left: float) -> Compare:
+    """Propose few pairs that link most of a node.
+
+    Pairs are proposed from the most alike down, and only between documents that
+    earlier pairs have probably joined not yet: two groups count as joined when, taken
+    alone, all pairs that tie them fail with a probability of ``doubt_left`` at most.
     """
     share = percent / 100
     spread = (share * (1 - share) / COORDINATES) ** 0.5
-    possible = share - margin * spread
     #: For each number of equal coordinates, the log-probability that the pair is no link.
     doubts = [log(max(0.5 * erfc((n / COORDINATES - share) / spread / 2**0.5), 1e-12)) for n in range(COORDINATES + 1)]
     enough = log(doubt_left)
 
-    def compare(marks: np.ndarray, linked: np.ndarray) -> Iterator[tuple[int, int]]:
-        alike = (marks[:, None, :] == marks[None, :, :]).sum(axis=2)
-        first, second = np.nonzero(np.triu(alike >= possible * COORDINATES, 1))
-        scores = alike[first, second]
+    def compare(marks: np.ndarray, sizes: np.ndarray, linked: np.ndarray, seeks: np.ndarray) -> tuple[list[int], list[int]]:
+        alike, possible = _possible(marks, sizes, marks, sizes, percent)
+        first, second = np.nonzero(np.triu(possible, 1))
+        scores = alike[first, second].astype(int)
         group = np.unique(linked, return_inverse=True)[1]  # numbers below len(marks)
         doubt = np.zeros((len(marks), len(marks)))
+        found = []
         for k in np.argsort(-scores, kind="stable"):
             a, b = group[first[k]], group[second[k]]
             if a != b:
-                yield first[k], second[k]
+                found.append(k)
                 doubt[a, b] = doubt[b, a] = doubt[a, b] + doubts[scores[k]]
                 while len(near := np.flatnonzero(doubt[a] <= enough)):  # a merger can tie a third group well enough
                     b = near[0]
@@ -151,6 +180,29 @@ def _propose(percent: int, margin: int, doubt_left: float):
                     doubt[a] += doubt[b]
                     doubt[:, a] = doubt[a]
                     doubt[b] = doubt[:, b] = doubt[a, a] = 0
+        return first[found].tolist(), second[found].tolist()
+
+    return compare
+
+
+def _links_between_groups(percent: int, most: int | None = None) -> Compare:
+    """Propose possible pairs of a document that seeks links and one of another group: all, or its ``most`` alike."""
+
+    def compare(marks: np.ndarray, sizes: np.ndarray, linked: np.ndarray, seeks: np.ndarray) -> tuple[list[int], list[int]]:
+        own, met = np.flatnonzero(seeks), np.flatnonzero(~seeks)
+        alike, possible = _possible(marks[own], sizes[own], marks[met], sizes[met], percent)
+        possible &= linked[own][:, None] != linked[met]
+        if most and len(met) > most:
+            ranks = np.argsort(np.argsort(-(alike * possible).astype(int), axis=1, kind="stable"), axis=1)
+            possible &= ranks < most
+        first, second = np.nonzero(possible)
+        return own[first].tolist(), met[second].tolist()
+
+    return compare
+
+
+def _propose(compare: Compare):
+    """Apply ``compare`` to the rows of each node, which follow each other."""
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -161,13 +213,14 @@ def _propose(percent: int, margin: int, doubt_left: float):
             cuts = np.flatnonzero(np.diff(nodes)) + 1
             ends = [*cuts.tolist(), *([len(nodes)] if last else [])]
             marks = np.frombuffer(b"".join(whole.column("signature").to_pylist()), "<u4").reshape(-1, COORDINATES)
-            linked = whole.column("linked").to_numpy()
+            sizes = np.stack([whole.column(c).to_numpy() for c in ("n_shingles", "n_shared")], axis=1)
+            linked, seeks = (whole.column(c).to_numpy() for c in ("linked", "seeks"))
             begin, left, right = 0, [], []
             for end in ends:
                 if end - begin > 1:
-                    for a, b in compare(marks[begin:end], linked[begin:end]):
-                        left.append(begin + a)
-                        right.append(begin + b)
+                    a, b = compare(*(x[begin:end] for x in (marks, sizes, linked, seeks)))
+                    left += [begin + k for k in a]
+                    right += [begin + k for k in b]
                 begin = end
             docs = whole.column("doc").combine_chunks()
             yield pa.RecordBatch.from_arrays(
@@ -188,17 +241,36 @@ def _with_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | N
         yield None
 
 
-def _pairs(nodes: DataFrame, classes: DataFrame, percent: int, margin: int, doubt_left: float = DOUBT) -> DataFrame:
-    """Pairs (a, b) to confirm, from rows (node, doc, linked) where equal ``linked`` needs no more links."""
+def _pairs(nodes: DataFrame, classes: DataFrame, compare: Compare) -> DataFrame:
+    """Pairs (a, b) to confirm, from rows (node, doc, linked, seeks) where equal ``linked`` needs no more links."""
     kind = classes.schema["doc"].dataType
     return (
         nodes.join(classes, "doc").repartition("node").sortWithinPartitions("node")
-        .select("node", "doc", "signature", "linked")
-        .mapInArrow(_propose(percent, margin, doubt_left), T.StructType([T.StructField(c, kind) for c in "ab"]))
+        .select("node", "doc", "signature", "n_shingles", "n_shared", "linked", "seeks")
+        .mapInArrow(_propose(compare), T.StructType([T.StructField(c, kind) for c in "ab"]))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a <> b").distinct()
     )
 
 
+def _open_nodes(nodes: DataFrame) -> DataFrame:
+    """Deal rows (node, doc, linked) out so that any two documents of different groups in a node meet.
+
+    Documents outside a node's largest group seek links and meet all documents of the
+    node, in blocks of bounded size.  Nodes of one group are left out.
+    """
+    groups = nodes.groupBy("node", "linked").agg(F.count(F.lit(1)).alias("n"))
+    largest = groups.groupBy("node").agg(F.max(F.struct("n", "linked")).alias("largest"), F.sum("n").alias("size"))
+    apart = F.col("size") - F.col("largest.n")
+    rows = nodes.join(largest.filter(apart > 0), "node")
+    blocks, seeking = (F.ceil(n / BLOCK) for n in (F.col("size"), apart))
+    place = F.xxhash64("doc", "node")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
+    seek = rows.filter(F.col("linked") != F.col("largest.linked")).select(
+        "node", every(blocks).alias("block"), F.pmod(place, seeking).alias("seeking"), "doc", "linked", F.lit(True).alias("seeks"))
+    meet = rows.select("node", F.pmod(place, blocks).alias("block"), every(seeking).alias("seeking"), "doc", "linked", F.lit(False))
+    return seek.unionAll(meet).select(F.xxhash64("node", "block", "seeking").alias("node"), "doc", "linked", "seeks")
+
+
 def _shingles(docs: DataFrame, wanted: DataFrame, width: int, id_col: str, text_col: str) -> DataFrame:
     """Full shingle sets, as rows (doc, shingles), of the ids in ``wanted``."""
 
@@ -213,6 +285,14 @@ def _shingles(docs: DataFrame, wanted: DataFrame, width: int, id_col: str, text_
     return checkpointed(texts.mapInArrow(sets, schema))
 
 
+def _shared(shingles: DataFrame) -> DataFrame:
+    """How many shingles of each document another one has too, as rows (doc, n_shared)."""
+    each = shingles.select("doc", F.explode("shingles").alias("shingle"))
+    once = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.first("doc").alias("doc")).filter("n = 1")
+    own = once.groupBy("doc").agg(F.count(F.lit(1)).alias("own"))
+    return shingles.join(own, "doc", "left").select("doc", (F.size("shingles") - F.coalesce("own", F.lit(0))).alias("n_shared"))
+
+
 def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """Keep the pairs (a, b) whose full shingle sets are similar enough."""
     common = F.size(F.array_intersect("x.shingles", "y.shingles"))
@@ -266,24 +346,29 @@ def near_duplicates(
     known = signed.filter("doc IS NOT NULL AND digest IS NOT NULL")
     least = known.groupBy("digest").agg(F.min("doc").alias("class"))
     classes = checkpointed(
-        known.join(least, "digest").filter(F.col("doc") == F.col("class")).select("doc", "signature").dropDuplicates(["doc"])
+        known.join(least, "digest").filter(F.col("doc") == F.col("class")).select("doc", "n_shingles", F.col("n_shingles").alias("n_shared"), "signature").dropDuplicates(["doc"])
     )
     small, large = _small_nodes(classes, trees, branches, depth, node_size)
     fullest = Window.partitionBy("doc").orderBy(F.desc("size"), "node")
-    first = large.withColumn("place", F.row_number().over(fullest)).filter(F.col("place") <= LARGE_NODES)
-    alone = F.xxhash64("doc").alias("linked")
+    first = checkpointed(_blocks(large, node_size)).withColumn("place", F.row_number().over(fullest)).filter(F.col("place") <= LARGE_NODES)
+    alone = F.xxhash64("doc").alias("linked"), F.lit(True).alias("seeks")
     pairs = checkpointed(
-        _pairs(small.select("node", "doc", alone), classes, percent, 4)
-        .unionAll(_pairs(first.select("node", "doc", alone), classes, percent, 4, FIRST_DOUBT)).distinct())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("wanted")).unionAll(large.select("doc")).distinct()
+        _pairs(small.select("node", "doc", *alone), classes, _likely_links(percent, DOUBT))
+        .unionAll(_pairs(first.select("node", "doc", *alone), classes, _likely_links(percent, LARGE_DOUBT))).distinct())
+    # The first look leaves out only pairs of documents that it proposed for other pairs, or that are in large nodes.
+    wanted = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("wanted")).unionAll(large.select("doc")).distinct())
     shingles = _shingles(docs, wanted, width, id_col, text_col)
     found = components(_confirmed(pairs, shingles, percent))
-    open_nodes = large.select("node", "doc").join(found, "doc", "left").select(
-        "node", "doc", F.xxhash64(F.coalesce("component", "doc")).alias("linked"))
-    # A document meets many copies of a text here, so no single link has to show clearly.
-    more = _confirmed(checkpointed(_pairs(open_nodes, classes, percent, 2)), shingles, percent)
-    grouped = components(found.select(F.col("doc").alias("a"), F.col("component").alias("b")).unionAll(more))
-    grouped = grouped.withColumnRenamed("doc", "class")
+    nodes = checkpointed(small.unionAll(large.select("node", "doc")).join(wanted, F.col("doc") == F.col("wanted"), "left_semi"))
+    compared = checkpointed(classes.drop("n_shared").join(_shared(shingles), "doc"))
+    for most in (MOST_ALIKE, None):  # few pairs link most groups that are still apart; then no possible pair is left out
+        linked = F.xxhash64(F.coalesce("component", "doc")).alias("linked")
+        again = _open_nodes(nodes.join(found, "doc", "left").select("node", "doc", linked))
+        untried = checkpointed(_pairs(again, compared, _links_between_groups(percent, most)).join(pairs, ["a", "b"], "left_anti"))
+        more = _confirmed(untried, shingles, percent)
+        found = components(found.select(F.col("doc").alias("a"), F.col("component").alias("b")).unionAll(more))
+        pairs = pairs.unionAll(untried)
+    grouped = found.withColumnRenamed("doc", "class")
     by_set = least.join(grouped, "class", "left").select("digest", F.coalesce("component", "class").alias("component"))
     return signed.join(by_set, "digest", "left").select(
         F.col("doc").alias(id_col), "n_shingles",

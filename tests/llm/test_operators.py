@@ -100,6 +100,26 @@ def test_a_large_group_of_near_copies_is_one_component(spark):
     assert got == want
 
 
+def _changed(rng: random.Random, words: list[str], share: float) -> list[str]:
+    """Made-up edits: ``share`` of the words, at random places, are replaced by new ones."""
+    places = set(rng.sample(range(len(words)), round(share * len(words))))
+    return [f"x{rng.random()}" if k in places else w for k, w in enumerate(words)]
+
+
+def test_versions_with_few_links_between_their_copies_are_joined(spark):
+    """Pairs of versions whose copies are about 80% alike: some pairs of copies are linked, most are not."""
+    rng = random.Random(3)
+    rows = []
+    for family in range(40):
+        base = [f"f{family}w{k}" for k in range(200)]
+        for version in (base, _changed(rng, base, 0.045)):
+            rows += [" ".join(_changed(rng, version, rng.choice([0.005, 0.01, 0.015]))) for _ in range(20)]
+    texts = dict(enumerate(rows))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id LONG, text STRING")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs, width=2).collect()}
+    assert got == brute.components(texts, 2, 80)
+
+
 def test_decontamination(spark, odd, documents, texts, mid_dir):
     items = {r["item_id"]: r["text"] for r in spark.read.parquet(os.path.join(mid_dir, "benchmark.parquet")).collect()}
     own = {1: None, 2: "", 3: "ONE", 4: "word7 and more word8 and more word9 and more word10, and", 5: "own 3"}
