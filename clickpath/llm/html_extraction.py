@@ -4,9 +4,10 @@ The standard library's parser streams through a page.  Each block of text (a
 paragraph, heading, list item, ...) is a line with its characters and the tags
 seen in it.  The ratio of the two, smoothed over neighbouring lines with a
 Gaussian, is high where prose is; lines above the threshold between the two
-clusters of ratios mark where the content lies.  The innermost part of the page
-that holds most of the marked text is the content region, and all its lines are
-kept, short headings and one-word paragraphs included.
+clusters of ratios mark where the content lies.  Where article elements hold
+most of the marked text, only theirs counts.  The innermost part of the page that
+holds all of it is the content region, and all its lines are kept, short headings
+and one-word paragraphs included.
 
 Parts that their tags or names call navigation, adverts, notices, forms or
 comments never count as text.
@@ -167,11 +168,16 @@ def main_text(html: str | None, share: float = 0.5) -> str:
     sizes = np.array([len(x) for x in lines], float)
     ratios = smoothed(sizes / np.maximum(parser.tags, 1))
     marked = sizes * (ratios >= content_threshold(ratios))
+    in_article = np.zeros(len(parents), bool)
+    for region in range(1, len(parents)):
+        in_article[region] = region in parser.articles or in_article[parents[region]]
+    if (in_articles := marked * in_article[regions]).sum() > share * marked.sum():
+        marked = in_articles
     held = np.zeros(len(parents))
     np.add.at(held, regions, marked)
     for region in range(len(parents) - 1, 0, -1):
         held[parents[region]] += held[region]
-    best = max(range(len(parents)), key=lambda k: (held[k] > share * held[0], k in parser.articles, k))
+    best = max(k for k in range(len(parents)) if held[k] == held[0])
     inside = np.zeros(len(parents), bool)
     inside[best] = True
     for region in range(best + 1, len(parents)):

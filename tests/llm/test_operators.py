@@ -223,6 +223,14 @@ def test_main_text():
     assert html_extraction.main_text("plain &lt; text") == "plain < text"
 
 
+@pytest.mark.parametrize("tag", ["div", "section", "article"])
+def test_main_text_in_several_parts(tag):
+    parts = [[f"Part {part}, paragraph {k}, has enough words to count as text." for k in range(n)] for part, n in enumerate((9, 11))]
+    inner = "".join(f"<{tag}>{''.join(f'<p>{x}</p>' for x in part)}</{tag}>" for part in parts)
+    page = f"<body><div><a href=/>Home</a> <a href=/a>About</a></div><div>{inner}</div></body>"
+    assert html_extraction.main_text(page) == "\n".join(parts[0] + parts[1])
+
+
 def test_urls(spark):
     rows = [
         (1, "http://www.Example.com/en/1?x#y", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
