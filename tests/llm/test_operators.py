@@ -120,6 +120,16 @@ def test_versions_with_few_links_between_their_copies_are_joined(spark):
     assert got == brute.components(texts, 2, 80)
 
 
+def test_all_documents_of_different_groups_meet_in_a_large_node(spark):
+    group = {doc: doc if doc < 400 else 400 for doc in range(700)}
+    nodes = spark.createDataFrame([(1, doc, g) for doc, g in group.items()], "node LONG, doc LONG, linked LONG")
+    sides: dict[int, tuple[list[int], list[int]]] = {}
+    for r in near_duplicates._open_nodes(nodes).collect():
+        sides.setdefault(r["node"], ([], []))[r["seeks"]].append(r["doc"])
+    met = {(min(a, b), max(a, b)) for others, seeking in sides.values() for a in seeking for b in others if group[a] != group[b]}
+    assert met == {(a, b) for a in group for b in group if a < b and group[a] != group[b]}
+
+
 def test_decontamination(spark, odd, documents, texts, mid_dir):
     items = {r["item_id"]: r["text"] for r in spark.read.parquet(os.path.join(mid_dir, "benchmark.parquet")).collect()}
     own = {1: None, 2: "", 3: "ONE", 4: "word7 and more word8 and more word9 and more word10, and", 5: "own 3"}
