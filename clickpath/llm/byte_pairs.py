@@ -17,7 +17,7 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -76,7 +76,7 @@ class BytePairCodec:
     tokens.  A special token's string in a text becomes that token.
     """
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str, remembered: int = 300_000):
         import regex
 
         with open(path, encoding="utf-8") as file:
@@ -97,11 +97,17 @@ class BytePairCodec:
         self.between = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.special else None
         self.path = path
         self.gap = re.compile(r"[\0]|\s ").search
-        self.words = Memory(lambda word: b"".join(map(self.known.__getitem__, self.pieces(word))), remembered)
-        self.known = Memory(lambda piece: np.array(self.merge(piece.encode()), "<i4").tobytes(), remembered)
+        self.known = Memory(self._code, remembered)
         self.unassigned = Memory(lambda letter: unicodedata.category(letter) == "Cn", 1 << 16)
         self.library = None
 
+    def _code(self, word: str) -> bytes:
+        """Ids of a word, as bytes; what it shares with other words is looked up."""
+        pieces = self.pieces(word)
+        if len(pieces) > 1:
+            return b"".join(map(self.known.__getitem__, pieces))
+        return np.array(self.merge(word.encode()), "<i4").tobytes()
+
     def merge(self, piece: bytes) -> list[int]:
         """Ids of one piece."""
         symbols = [self.first_ids[byte] for byte in piece]
@@ -126,7 +132,7 @@ class BytePairCodec:
                 heappush(queue, (rank, left))
         return [symbol for symbol in symbols if symbol >= 0]
 
-    def pieces(self, text: str) -> Iterable[str]:
+    def pieces(self, text: str) -> list[str]:
         """Cut a text without special tokens.
 
         Whether a character is a letter can depend on the Unicode version, if it is newer
@@ -150,7 +156,7 @@ class BytePairCodec:
             elif self.gap(part):
                 code.extend(map(self.known.__getitem__, self.pieces(part)))
             else:  # no piece goes on over a space that follows a word
-                code.extend(map(self.words.__getitem__, part.replace(" ", "\0 ").split("\0")))
+                code.extend(map(self.known.__getitem__, part.replace(" ", "\0 ").split("\0")))
         return np.frombuffer(b"".join(code), "<i4")
 
     def decode(self, ids: np.ndarray) -> str:

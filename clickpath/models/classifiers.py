@@ -69,10 +69,6 @@ def score(model, df: DataFrame, output: str = "p") -> DataFrame:
     return scored.select(*df.columns, p.alias(output))
 
 
-def save(model, name: str, kind: str, lineage: str = "") -> str:
-    return store.save_model(model, name, kind, lineage=lineage)
-
-
 def load(spark, name: str):
     """Newest stored model called ``name``, or None when none is stored."""
     commit = store.latest_commit(spark, name)

@@ -8,7 +8,6 @@ that the empty string (a real country value) and NULL stay distinct.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 
 NULL_TOKEN = "null"
@@ -45,7 +44,3 @@ def encoding_stages(numeric: list[str], categorical: list[str], scale_numeric: b
         assembled += vec
     stages.append(VectorAssembler(inputCols=assembled, outputCol=features_col))
     return stages
-
-
-def encoding_pipeline(numeric: list[str], categorical: list[str], scale_numeric: bool = False) -> Pipeline:
-    return Pipeline(stages=encoding_stages(numeric, categorical, scale_numeric))

@@ -54,10 +54,6 @@ def auc_from_counts(counts: DataFrame, group_cols: list[str]) -> DataFrame:
     return agg.select(*group_cols, "rows", "positives", auc.alias("roc_auc"))
 
 
-def graded(metrics: DataFrame, auc_col: str = "roc_auc") -> DataFrame:
-    return metrics.withColumn("model_quality", model_quality(auc_col))
-
-
 def roc_points(scored: DataFrame, group_cols: list[str], score: str | Column = "p",
                label: str | Column = "y") -> DataFrame:
     """One row per group and distinct score t with tp, fp, tn, fn for ``score >= t``."""

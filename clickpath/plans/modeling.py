@@ -94,7 +94,7 @@ _FITTERS = {
 def _train_and_store(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     fitter, kind = _FITTERS[name]
     model, rows = fitter(tables.web_sessions(spark, base_dir))
-    clf.save(model, name, kind, lineage=_lineage(base_dir))
+    store.save_model(spark, model, name, kind, lineage=_lineage(base_dir))
     return _counts(rows, name)
 
 
@@ -272,35 +272,35 @@ def session_model_targeting_lift(spark: SparkSession, base_dir: str, fraction: f
 def propensity_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild labels, train the three models, evaluate them and write ranked July scores.
 
-    Every output is a new committed version (models, evaluation rows and both
-    prediction tables), so a rerun replaces the previous outputs and a run
-    that stops leaves nothing half written behind.
+    Models, evaluation rows and both prediction tables are published together
+    at the end: a rerun replaces all of them, and after a run that stops the
+    previous outputs stay in place.
     """
     sessions = tables.web_sessions(spark, base_dir)
     labels = store.checkpointed(labels_of(sessions))
-    lineage = _lineage(base_dir)
-    summaries = []
-    for name in (BASIC_MODEL, SESSION_MODEL, BOOSTED_MODEL):
-        fitter, kind = _FITTERS[name]
-        model, rows = fitter(sessions, labels)
-        clf.save(model, name, kind, lineage=lineage)
-        counts = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(LABEL).alias("pos")).collect()[0]
-        evaluated = store.checkpointed(clf.score(model, _eval_rows(sessions, name, labels)))
-        store.write_table(evaluated.withColumn("model_name", F.lit(name)), f"evaluation_rows_{name}",
-                          lineage=lineage)
-        metrics = _evaluation(evaluated, name).collect()[0]
-        scored_rows = 0
-        if name != BASIC_MODEL:
-            preds = predictions_of(model, scoring_rows(sessions, labels))
-            path = store.write_table(preds, f"predictions_{name}", lineage=lineage)
-            scored_rows = spark.read.parquet(path).count()
-        summaries.append((name, int(counts["n"]), int(counts["pos"] or 0), int(metrics["evaluated_rows"] or 0),
-                          metrics["roc_auc"], metrics["model_quality"], scored_rows))
+    with store.Release(spark, lineage=_lineage(base_dir)) as release:
+        summaries = [_refresh(release, sessions, labels, name) for name in (BASIC_MODEL, SESSION_MODEL, BOOSTED_MODEL)]
     schema = ("model_name STRING, training_rows BIGINT, positive_rows BIGINT, evaluated_rows BIGINT, "
               "roc_auc DOUBLE, model_quality STRING, scored_rows BIGINT")
     return spark.createDataFrame(summaries, schema)
 
 
+def _refresh(release: store.Release, sessions: DataFrame, labels: DataFrame, name: str) -> tuple:
+    """Train one model and write it, its evaluation rows and its predictions; returns its summary."""
+    fitter, kind = _FITTERS[name]
+    model, rows = fitter(sessions, labels)
+    release.save_model(model, name, kind)
+    counts = _counts(rows, name).first()
+    evaluated = store.checkpointed(clf.score(model, _eval_rows(sessions, name, labels)))
+    release.write_table(evaluated.withColumn("model_name", F.lit(name)), f"evaluation_rows_{name}")
+    metrics = _evaluation(evaluated, name).first()
+    scored_rows = 0
+    if name != BASIC_MODEL:
+        path = release.write_table(predictions_of(model, scoring_rows(sessions, labels)), f"predictions_{name}")
+        scored_rows = release.spark.read.parquet(path).count()
+    return (*counts, metrics["evaluated_rows"], metrics["roc_auc"], metrics["model_quality"], scored_rows)
+
+
 # ------------------------------------------------------------ model search
 
 TUNE_GRID = {"l2_reg": (0.0, 0.1, 1.0), "max_tree_depth": (3, 6, 10), "num_parallel_tree": (1, 8)}
@@ -339,7 +339,7 @@ def train_neural_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     sessions = tables.web_sessions(spark, base_dir)
     labels = labels_of(sessions)
     model, rows = fit_neural(sessions, labels)
-    clf.save(model, NEURAL_MODEL, clf.NEURAL, lineage=_lineage(base_dir))
+    store.save_model(spark, model, NEURAL_MODEL, clf.NEURAL, lineage=_lineage(base_dir))
     n = rows.count()
     metrics = _evaluation(clf.score(model, session_rows(sessions, EVAL_RANGE, labels)), NEURAL_MODEL)
     return metrics.select("model_name", F.lit(n).cast("bigint").alias("training_rows"), "evaluated_rows",
@@ -360,7 +360,7 @@ def select_best_model(spark: SparkSession, base_dir: str) -> DataFrame:
     ranked = sorted(candidates, key=lambda n: (-(candidates[n][2] if candidates[n][2] is not None else -1), n))
     chosen = ranked[0]
     model, kind, _ = candidates[chosen]
-    clf.save(model, BEST_MODEL, kind, lineage=_lineage(base_dir))
+    store.save_model(spark, model, BEST_MODEL, kind, lineage=_lineage(base_dir))
     rows = [(n, candidates[n][2], n == chosen) for n in candidates]
     return spark.createDataFrame(rows, "model_name STRING, roc_auc DOUBLE, chosen BOOLEAN")
 

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickpath.functions.expressions import is_bad_action, yyyymmdd_to_date
 from clickpath.plans.common import row_fingerprint
 from clickpath.sources import store, tables
 from clickpath.sources.schemas import SCHEMAS
 
-SESSION_TABLE = "sessions"
-
 
 def invalid_reason() -> F.Column:
     """Why a session row fails validation, NULL when it is valid; the first failing check wins."""
@@ -25,7 +24,7 @@ def invalid_reason() -> F.Column:
 
 def quarantine_invalid_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw session rows that fail validation, with the reason (repeats stay repeated)."""
-    s = tables.web_sessions(spark, base_dir)
+    s = tables.session_export(spark, base_dir)
     return (s.select("fullVisitorId", "visitId", "date", invalid_reason().alias("reason"))
             .filter(F.col("reason").isNotNull()))
 
@@ -43,13 +42,13 @@ WHERE fullVisitorId IS NULL OR visitId IS NULL OR date IS NULL
 
 def load_session_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """The session rows that pass validation: the complement of the quarantine."""
-    s = tables.web_sessions(spark, base_dir)
+    s = tables.session_export(spark, base_dir)
     return s.filter(invalid_reason().isNull())
 
 
 def session_table(spark: SparkSession) -> DataFrame | None:
     """The session table as ``load_session_table`` last wrote it; a filter on ``date`` reads only those days."""
-    return store.read_table_snapshot(spark, SESSION_TABLE, schema=SCHEMAS["web_sessions"])
+    return store.read_table_snapshot(spark, tables.SESSION_TABLE, schema=StructType.fromDDL(SCHEMAS["web_sessions"]))
 
 
 def load_session_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,11 +57,11 @@ def load_session_table(spark: SparkSession, base_dir: str) -> DataFrame:
     Returns the rows read, invalid, repeated and loaded for each date.  A rerun
     replaces the table.
     """
-    export = tables.web_sessions(spark, base_dir)
+    export = tables.session_export(spark, base_dir)
     valid = export.filter(invalid_reason().isNull())
     once = valid.withColumn("__row", row_fingerprint(valid)).dropDuplicates(["date", "__row"]).drop("__row")
     # Rebalancing gives each date few files, and splits a date that holds too much for one.
-    store.write_table(once.hint("rebalance", "date"), SESSION_TABLE, lineage=base_dir, partition_by=["date"])
+    store.write_table(once.hint("rebalance", "date"), tables.SESSION_TABLE, lineage=base_dir, partition_by=["date"])
     loaded = session_table(spark).groupBy(F.col("date").alias("day")).agg(F.count(F.lit(1)).alias("n"))
     read = export.groupBy("date").agg(
         F.count(F.lit(1)).alias("input_rows"), F.count_if(invalid_reason().isNotNull()).alias("invalid_rows"))
@@ -88,7 +87,7 @@ FROM r GROUP BY 1
 
 def session_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of data-quality problems per reporting day (NULL date its own row)."""
-    s = tables.web_sessions(spark, base_dir)
+    s = tables.session_export(spark, base_dir)
     bad_codes = F.size(F.filter(F.coalesce(F.col("hits.eCommerceAction.action_type"), F.array()),
                                 lambda a: is_bad_action(a)))
     per_row = s.select(

@@ -6,13 +6,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC wall clock (dates are compared as text, but
 # hit timestamps are bucketed by UTC day), adaptive execution for skewed keys
-# such as the monitoring visitor, and Arrow for the pandas-backed operators.
+# such as the monitoring visitor, Arrow for the pandas-backed operators, and
+# checkpoints that are deleted once nothing refers to them.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

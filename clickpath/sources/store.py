@@ -6,14 +6,18 @@ temporary folder.  Models and result tables go under
 ``clickpath.store.dir`` (default: ``<spark.sql.warehouse.dir>/clickpath``).
 
 Stored models and tables are append-only snapshots: each save writes a new
-version directory and then appends one row to a commit log.  Readers take the
-newest committed version, so a save that stops half way is never visible, a
-rerun replaces the previous result instead of appending to it, and nothing is
-ever deleted.
+version directory and then commits it.  Readers take the newest committed
+version, so a save that stops half way is never visible, a rerun replaces the
+previous result instead of appending to it, and nothing is ever deleted.
+
+Every commit is a folder of its own with one small file, which names all outputs
+that a job publishes together.  Jobs that save at the same time share no files, and
+readers see all outputs of a job or none.
 """
 
 from __future__ import annotations
 
+import os
 import time
 import uuid
 from datetime import datetime, timezone
@@ -49,52 +53,94 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def store_root(spark: SparkSession) -> str:
+    """The store's folder; on a cluster it has to be configured, since executors must share it."""
     root = spark.conf.get(STORE_CONF, None)
     if root:
         return root.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/clickpath"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    unset = warehouse.removeprefix("file:").replace("//", "/") == f"{os.getcwd()}/spark-warehouse"
+    if unset and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {STORE_CONF} or spark.sql.warehouse.dir to a folder that all executors share")
+    return warehouse + "/clickpath"
 
 
 def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _commit(spark: SparkSession, root: str, name: str, kind: str, version: str, path: str, lineage: str) -> None:
-    row = [(name, kind, version, path, lineage, datetime.now(timezone.utc).replace(tzinfo=None))]
-    spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/_commits")
+class Release:
+    """Outputs of one job, published together.
 
+    Used as a context manager: what was written becomes visible when the block
+    ends, and never if it fails::
 
-def latest_commit(spark: SparkSession, name: str, kind: str | None = None, root: str | None = None):
-    """Newest commit row for ``name`` (optionally of one kind), or None."""
-    root = root or store_root(spark)
+        with Release(spark, lineage="hdfs:///shop") as release:
+            release.save_model(model, "session_logistic", "logistic")
+            release.write_table(scores, "scores")
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, lineage: str = ""):
+        self.spark, self.root, self.lineage = spark, root or store_root(spark), lineage
+        self.outputs: list[tuple] = []
+
+    def __enter__(self) -> Release:
+        return self
+
+    def __exit__(self, failure, *_) -> None:
+        if failure is None and self.outputs:
+            commit = self.spark.createDataFrame(self.outputs, COMMIT_SCHEMA).coalesce(1)
+            commit.write.mode("errorifexists").parquet(f"{self.root}/_commits/{_new_version()}")
+
+    def add(self, name: str, kind: str, version: str, path: str) -> str:
+        """Publish what is stored at ``path`` under a name."""
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        self.outputs.append((name, kind, version, path, self.lineage, now))
+        return path
+
+    def write_table(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
+        version = _new_version()
+        path = f"{self.root}/tables/{name}/{version}"
+        df.write.mode("errorifexists").partitionBy(*partition_by or []).parquet(path)
+        return self.add(name, "table", version, path)
+
+    def save_model(self, model, name: str, kind: str) -> str:
+        """Store a fitted model (anything with ``write().save(path)``)."""
+        version = _new_version()
+        path = f"{self.root}/models/{name}/{version}"
+        model.write().save(path)
+        return self.add(name, kind, version, path)
+
+
+def _commits(spark: SparkSession, root: str) -> DataFrame | None:
+    """Every committed output, or None before the first commit."""
     try:
-        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/_commits")
-    except AnalysisException:
+        return spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True).parquet(f"{root}/_commits")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def latest_commit(spark: SparkSession, name: str, kind: str | None = None, root: str | None = None):
+    """Newest commit row for ``name`` (optionally of one kind), or None if nothing is stored."""
+    commits = _commits(spark, root or store_root(spark))
+    if commits is None:
         return None
     commits = commits.filter(F.col("name") == name)
     if kind:
         commits = commits.filter(F.col("kind") == kind)
-    rows = commits.orderBy(F.col("version").desc()).limit(1).collect()
-    return rows[0] if rows else None
+    return commits.orderBy(F.col("version").desc()).first()
 
 
 def write_table(df: DataFrame, name: str, root: str | None = None, lineage: str = "",
                 partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the new version of table ``name`` and commit it."""
-    spark = df.sparkSession
-    root = root or store_root(spark)
-    version = _new_version()
-    path = f"{root}/tables/{name}/{version}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    _commit(spark, root, name, "table", version, path, lineage)
-    return path
+    with Release(df.sparkSession, root, lineage) as release:
+        return release.write_table(df, name, partition_by)
 
 
 def read_table_snapshot(spark: SparkSession, name: str, root: str | None = None,
-                        schema: str | None = None) -> DataFrame | None:
+                        schema: StructType | None = None) -> DataFrame | None:
     """The newest version of table ``name``, or None.
 
     ``schema`` keeps the types and order of columns that the table is
@@ -105,17 +151,17 @@ def read_table_snapshot(spark: SparkSession, name: str, root: str | None = None,
         return None
     if schema is None:
         return spark.read.parquet(commit["path"])
-    return spark.read.schema(schema).parquet(commit["path"]).select(StructType.fromDDL(schema).names)
+    return spark.read.schema(schema).parquet(commit["path"]).select(schema.names)
+
 
+def read_table_history(spark: SparkSession, name: str, root: str | None = None) -> DataFrame | None:
+    """All versions of table ``name`` together, for tables to which every run adds its rows."""
+    commits = _commits(spark, root or store_root(spark))
+    found = [] if commits is None else commits.filter((F.col("name") == name) & (F.col("kind") == "table")).collect()
+    return spark.read.parquet(*[commit["path"] for commit in found]) if found else None
 
-def save_model(model, name: str, kind: str, root: str | None = None, lineage: str = "") -> str:
-    """Store a fitted model (anything with ``write().save(path)``) under ``name``."""
-    from pyspark.sql import SparkSession as _S
 
-    spark = _S.getActiveSession()
-    root = root or store_root(spark)
-    version = _new_version()
-    path = f"{root}/models/{name}/{version}"
-    model.write().save(path)
-    _commit(spark, root, name, kind, version, path, lineage)
-    return path
+def save_model(spark: SparkSession, model, name: str, kind: str, root: str | None = None, lineage: str = "") -> str:
+    """Store a fitted model under ``name`` and commit it."""
+    with Release(spark, root, lineage) as release:
+        return release.save_model(model, name, kind)

@@ -12,8 +12,12 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
+from clickpath.sources import store
 from clickpath.sources.schemas import SCHEMAS
 
+SESSIONS_CONF = "clickpath.sessions"
+SESSION_TABLE = "sessions"
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -36,13 +40,27 @@ def _with_product_fields(kind: DataType, fields: Collection[str], product: bool
     return kind
 
 
+def session_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw session log, with invalid and repeated rows."""
+    return read_table(spark, base_dir, "web_sessions")
+
+
 def web_sessions(spark: SparkSession, base_dir: str, product_fields: Collection[str] | None = None) -> DataFrame:
-    """The session log, on request with only some fields of the hits' product lines."""
-    sessions = read_table(spark, base_dir, "web_sessions")
-    if product_fields is None:
-        return sessions
-    schema = _with_product_fields(sessions.schema, product_fields)
-    return spark.read.schema(schema).parquet(table_path(base_dir, "web_sessions"))
+    """The sessions that jobs work on, on request with only some fields of the hits' product lines.
+
+    They come from the raw log in ``base_dir`` or, if ``clickpath.sessions`` is set to
+    ``table``, from the session table: valid rows, each once, of which a job reads only the
+    days that it asks for.
+    """
+    schema = StructType.fromDDL(SCHEMAS["web_sessions"])
+    if product_fields is not None:
+        schema = _with_product_fields(schema, product_fields)
+    if spark.conf.get(SESSIONS_CONF, "export") != "table":
+        return spark.read.schema(schema).parquet(table_path(base_dir, "web_sessions"))
+    sessions = store.read_table_snapshot(spark, SESSION_TABLE, schema=schema)
+    if sessions is None:
+        raise ValueError(f"{SESSIONS_CONF} is 'table', but no session table has been loaded")
+    return sessions
 
 
 def hit_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from clickpath.models import classifiers as clf
 from clickpath.models.boosting import BoostOptions, BoostSettings
 from clickpath.plans import modeling
 from clickpath.plans.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TRAIN_RANGE, session_rows
-from clickpath.sources import tables
+from clickpath.sources import store, tables
 
 
 @pytest.fixture(scope="module")
@@ -46,11 +46,11 @@ def test_boosted_rejects_options_it_cannot_honour(train_rows):
 
 def test_stored_model_round_trip_and_replacement(spark, mid_dir, train_rows):
     model = clf.fit_logistic(train_rows, "will_buy_on_return_visit", NUMERIC_FEATURES, CATEGORICAL_FEATURES)
-    clf.save(model, "round_trip_model", clf.LOGISTIC, lineage="a")
+    store.save_model(spark, model, "round_trip_model", clf.LOGISTIC, lineage="a")
     loaded, commit = clf.load(spark, "round_trip_model")
     assert _probs(model, train_rows) == _probs(loaded, train_rows)
     boosted = _boosted(train_rows, l2_reg=0.1, num_parallel_tree=1, max_tree_depth=2)
-    clf.save(boosted, "round_trip_model", clf.BOOSTED, lineage="b")
+    store.save_model(spark, boosted, "round_trip_model", clf.BOOSTED, lineage="b")
     again, commit = clf.load(spark, "round_trip_model")
     assert commit["lineage"] == "b"
     assert _probs(again, train_rows) == pytest.approx(_probs(boosted, train_rows))
@@ -86,7 +86,7 @@ def test_boosted_trees_see_every_text_value(spark):
 
 
 def test_stored_models_are_compared_on_the_same_visits_and_left_alone(spark, mid_dir, train_rows):
-    clf.save(_boosted(train_rows, l2_reg=0.1, num_parallel_tree=1, max_tree_depth=3), modeling.BOOSTED_MODEL, clf.BOOSTED)
+    store.save_model(spark, _boosted(train_rows, l2_reg=0.1, num_parallel_tree=1, max_tree_depth=3), modeling.BOOSTED_MODEL, clf.BOOSTED)
     for name in (modeling.BASIC_MODEL, modeling.SESSION_MODEL):
         modeling.stored_model(spark, mid_dir, name)
     names = [modeling.BASIC_MODEL, modeling.SESSION_MODEL, modeling.BOOSTED_MODEL]
