@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpath.functions.expressions import col, model_quality, safe_ratio
-from clickpath.operators.ranking import running_sums
+from clickpath.functions.expressions import col, safe_ratio
+from clickpath.operators.ranking import join_groups, running_sums
 
 
 def score_counts(scored: DataFrame, group_cols: list[str], score: str | Column, label: str | Column) -> DataFrame:
@@ -65,8 +65,9 @@ def roc_points(scored: DataFrame, group_cols: list[str], score: str | Column = "
         partition_by=group_cols,
         inclusive=True,
     )
-    totals = counts.groupBy(*group_cols).agg(F.sum("pos").alias("__P"), F.sum("neg").alias("__N"))
-    out = _join_groups(cum, totals, group_cols)
+    # Running totals end at the totals, so the scored rows are not built a second time.
+    totals = cum.groupBy(*group_cols).agg(F.max("tp").alias("__P"), F.max("fp").alias("__N"))
+    out = join_groups(cum, totals, group_cols)
     return out.select(
         *group_cols,
         F.col("score").alias("threshold"),
@@ -77,17 +78,3 @@ def roc_points(scored: DataFrame, group_cols: list[str], score: str | Column = "
         safe_ratio("tp", "__P").alias("tpr"),
         safe_ratio("fp", "__N").alias("fpr"),
     )
-
-
-def _join_groups(left: DataFrame, right: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Join on group columns, NULL-safe, dropping the right side's copies."""
-    if not group_cols:
-        keyed = right.withColumn("__all", F.lit(1))
-        return left.withColumn("__all", F.lit(1)).join(F.broadcast(keyed), "__all").drop("__all")
-    r = right.select(*[F.col(c).alias(f"__g_{c}") for c in group_cols],
-                     *[c for c in right.columns if c not in group_cols])
-    cond = None
-    for c in group_cols:
-        term = left[c].eqNullSafe(r[f"__g_{c}"])
-        cond = term if cond is None else cond & term
-    return left.join(r, cond, "inner").drop(*[f"__g_{c}" for c in group_cols])

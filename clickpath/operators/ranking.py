@@ -15,6 +15,7 @@ partitions.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +26,13 @@ from clickpath.sources.store import checkpointed
 _PID, _MID, _FIRST = "__pid", "__mid", "__first"
 
 
+def join_groups(left: DataFrame, totals: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the columns of ``totals``, one row for each group; without keys it has a single row."""
+    if keys:
+        return _null_safe_join(left, totals, keys)
+    return left.withColumn("__all", F.lit(1)).join(F.broadcast(totals.withColumn("__all", F.lit(1))), "__all").drop("__all")
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
@@ -102,3 +110,31 @@ def running_sums(
     for k, target in zip(values, sums):
         out = out.withColumn(target, F.col(f"{k}__off") + F.coalesce(F.sum(k).over(local), F.lit(0)))
     return out.drop(_PID, _MID, *values, *[f"{k}__off" for k in values])
+
+
+#: How exactly quantiles bracket the cut-off of ``top_fraction``: to one in so many rows.
+BRACKET = 5_000
+
+
+def top_fraction(df: DataFrame, fraction: float, score: str, tie_breaker: str, partition_by: list[str] | None = None) -> DataFrame:
+    """The ``ceil(fraction * n)`` rows of the highest score in each group of ``n`` rows.
+
+    Rows of one score are taken in ascending order of ``tie_breaker``; rows without a score
+    come last.  Only rows near the cut-off are sorted: two approximate quantiles bracket it,
+    rows above them are counted, and the bracket has to fill up the rest.  ``df`` is read
+    several times, so it should be materialised.
+    """
+    keys = list(partition_by or [])
+    scored = df.withColumn("__score", F.coalesce(F.col(score).cast("double"), F.lit(float("-inf"))))
+    share = F.lit(Decimal(str(fraction))).cast("decimal(20,10)")  # exact, unlike a double
+    around = [min(max(1 - fraction + step / BRACKET, 0.0), 1.0) for step in (-1, 1)]
+    bounds = scored.groupBy(*keys).agg(
+        F.ceil(share * F.count(F.lit(1))).cast("bigint").alias("__wanted"),
+        F.percentile_approx("__score", around, 4 * BRACKET).alias("__bracket"))
+    marked = join_groups(scored, checkpointed(bounds), keys)
+    low, high = F.col("__bracket")[0], F.col("__bracket")[1]
+    above = marked.groupBy(*keys).agg(F.count_if(F.col("__score") > high).alias("__above"))
+    near = marked.filter(F.col("__score").between(low, high))
+    ranked = row_numbers(near, [F.col("__score").desc(), F.col(tie_breaker).asc()], keys, "__place")
+    filled = join_groups(ranked, above, keys).filter(F.col("__place") <= F.col("__wanted") - F.col("__above"))
+    return marked.filter(F.col("__score") > high).select(df.columns).unionAll(filled.select(df.columns))

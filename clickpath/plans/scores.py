@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from clickpath.functions.expressions import model_quality, prob_of_label, safe_ratio
 from clickpath.operators.evaluation import auc_from_counts, exact_auc, roc_points
-from clickpath.operators.ranking import row_numbers
-from clickpath.plans.common import with_global
+from clickpath.operators.ranking import join_groups, row_numbers, top_fraction
+from clickpath.plans.common import drop_exact_repeats, with_global
 from clickpath.plans.labels import LABEL, labels_of
 from clickpath.sources import store, tables
 
@@ -83,20 +83,12 @@ def _ranked_by_score(scored: DataFrame) -> DataFrame:
 
 def targeting_of(scored: DataFrame, fraction: float, group: list[str]) -> DataFrame:
     """Precision, capture and lift of the top ``fraction`` of rows by p, per group."""
-    ranked = row_numbers(scored, [F.col("p").desc(), F.col("unique_session_id").asc()],
-                         partition_by=group, name="r")
+    scored = store.checkpointed(scored.select(*group, "unique_session_id", "p", "y"))
     totals = scored.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n"), F.sum("y").cast("bigint").alias("positives"))
-    # ceil(fraction * n) in exact decimal arithmetic.
-    frac = F.lit(Decimal(str(fraction))).cast("decimal(20,10)")
-    totals = totals.withColumn("targeted", F.ceil(frac * F.col("n")).cast("bigint"))
-    from clickpath.operators.evaluation import _join_groups
-
-    joined = _join_groups(ranked.select(*group, "r", "y"), totals.select(*group, "targeted"), group)
-    hits = joined.filter(F.col("r") <= F.col("targeted")).groupBy(*group).agg(
-        F.sum("y").cast("bigint").alias("__hits"))
-    out = totals.join(hits, group, "left") if group else with_global(totals, hits)
-    out = out.withColumn("__hits", F.coalesce("__hits", F.lit(0)))
+    top = top_fraction(scored, fraction, "p", "unique_session_id", group).groupBy(*group).agg(
+        F.count(F.lit(1)).alias("targeted"), F.coalesce(F.sum("y"), F.lit(0)).cast("bigint").alias("__hits"))
+    out = join_groups(totals, top, group)
     precision = safe_ratio("__hits", "targeted")
     base = safe_ratio("positives", "n")
     return out.select(
@@ -126,10 +118,8 @@ def cumulative_gains(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     scored = labelled_scores(spark, base_dir)
     ranked = _ranked_by_score(scored)
-    totals = scored.groupBy(*MODEL).agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("positives"))
-    from clickpath.operators.evaluation import _join_groups
-
-    joined = _join_groups(ranked.select(*MODEL, "r", "y"), totals.select(*MODEL, "n"), MODEL)
+    totals = ranked.groupBy(*MODEL).agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("positives"))
+    joined = join_groups(ranked.select(*MODEL, "r", "y"), totals.select(*MODEL, "n"), MODEL)
     first_cut = (F.floor(F.lit(GAIN_STEPS) * (F.col("r") - 1) / F.col("n")) + 1).cast("int")
     per_cut = joined.groupBy(*MODEL, first_cut.alias("k")).agg(F.sum("y").alias("__pos"))
     cuts = totals.select(*MODEL, "n", "positives",
@@ -150,10 +140,8 @@ def calibration_by_decile(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = labelled_scores(spark, base_dir)
     ranked = row_numbers(scored, [F.col("p").asc(), F.col("unique_session_id").asc()],
                          partition_by=MODEL, name="i")
-    totals = scored.groupBy(*MODEL).agg(F.count(F.lit(1)).alias("n"))
-    from clickpath.operators.evaluation import _join_groups
-
-    joined = _join_groups(ranked.select(*MODEL, "i", "p", "y"), totals, MODEL)
+    totals = ranked.groupBy(*MODEL).agg(F.count(F.lit(1)).alias("n"))
+    joined = join_groups(ranked.select(*MODEL, "i", "p", "y"), totals, MODEL)
     bucket = (F.floor(F.lit(10) * (F.col("i") - 1) / F.col("n")) + 1).cast("int")
     return joined.groupBy(*MODEL, bucket.alias("bucket")).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -477,15 +465,14 @@ def targeting_roi(spark: SparkSession, base_dir: str, cost_per_contact: float =
     """
     scored = labelled_scores(spark, base_dir)
     sessions = tables.web_sessions(spark, base_dir)
-    returns = (sessions.filter(F.col("fullVisitorId").isNotNull() & F.col("totals.newVisits").isNull())
-               .groupBy("fullVisitorId")
-               .agg(F.sum(F.col("totals.totalTransactionRevenue").cast("decimal(38,0)")).alias("__rev")))
+    buying = F.col("fullVisitorId").isNotNull() & F.col("totals.newVisits").isNull() & (F.col("totals.totalTransactionRevenue") > 0)
+    revenue = F.col("totals.totalTransactionRevenue").cast("decimal(38,0)").alias("__rev")
+    once = drop_exact_repeats(sessions.filter(buying), ["fullVisitorId", revenue])
+    returns = once.groupBy("fullVisitorId").agg(F.sum("__rev").alias("__rev"))
     rows = scored.join(returns, "fullVisitorId", "left").withColumn("__rev", F.coalesce("__rev", F.lit(0)))
     ranked = _ranked_by_score(rows)
-    totals = scored.groupBy(*MODEL).agg(F.count(F.lit(1)).alias("n"))
-    from clickpath.operators.evaluation import _join_groups
-
-    joined = _join_groups(ranked.select(*MODEL, "r", "y", "__rev"), totals, MODEL)
+    totals = ranked.groupBy(*MODEL).agg(F.count(F.lit(1)).alias("n"))
+    joined = join_groups(ranked.select(*MODEL, "r", "y", "__rev"), totals, MODEL)
     fr = sorted(fractions)
     cut = None
     for i, f in enumerate(fr):

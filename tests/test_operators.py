@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import random
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from clickpath.operators.evaluation import exact_auc, roc_points
-from clickpath.operators.ranking import row_numbers, running_sums
+from clickpath.operators.ranking import row_numbers, running_sums, top_fraction
+from clickpath.plans import scores
 from clickpath.plans.traffic import nearest_rank_percentiles
 
 
@@ -79,3 +82,23 @@ def test_nearest_rank_percentiles(spark):
     s = sorted(values)
     assert got["d"]["p50"] == s[4] and got["d"]["p90"] == s[8] and got["d"]["p99"] == s[9]
     assert got["e"]["n"] == 1 and got["e"]["p50"] == 42
+
+
+def test_top_fraction_takes_the_rows_that_a_full_sort_takes(spark):
+    rng = random.Random(3)
+    for digits, fraction in ((1, 0.06), (4, 0.06), (15, 0.5), (2, 1.0), (3, 0.0001)):
+        rows = [(rng.choice("ab"), round(rng.random() ** 3, digits) if rng.random() > 0.01 else None, f"id {k:05d}") for k in range(9_000)]
+        rows += [("one", 0.5, "x"), (None, 0.1, "y"), (None, 0.1, "a")]
+        want = set()
+        for group in {row[0] for row in rows}:
+            ranked = sorted((row for row in rows if row[0] == group), key=lambda row: (1 if row[1] is None else -row[1], row[2]))
+            want |= set(ranked[: math.ceil(Decimal(str(fraction)) * len(ranked))])
+        df = spark.createDataFrame(rows, "g STRING, p DOUBLE, id STRING").cache()
+        found = top_fraction(df, fraction, "p", "id", ["g"])
+        assert set(map(tuple, found.collect())) == want
+        assert top_fraction(df, fraction, "p", "id").count() == math.ceil(Decimal(str(fraction)) * len(rows))
+
+
+def test_reports_on_logged_scores_build_the_scored_rows_once(spark, small_dir):
+    curve = scores.roc_curve(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in curve  # only what was checkpointed is read again
