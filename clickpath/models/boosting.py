@@ -11,10 +11,12 @@ Work split:
   * features are binned once (quantile edges for numbers; every text value is
     a bin of its own, named by its 64-bit hash, so no vocabulary is kept) and
     the binned rows are checkpointed;
-  * per level, each task builds (tree, node, feature, bin) sums of g and h with
-    numpy over all its rows, Spark merges them with a groupBy and finds
-    the best split of every open node with window and ``max_by`` aggregates;
-    only one row per open node reaches the driver;
+  * per level, each task sums g and h of the rows that every possible split would
+    send left, with numpy; Spark adds these sums up and takes the best split of each
+    node with ``max_by``, which starts before the shuffle, so no task holds a whole
+    node; only one row per open node reaches the driver;
+  * a split gives the totals of both children, so the next level needs only the left
+    sides, and children too light to be split again are not looked at;
   * per round, margins are updated by a pass over the rows and checkpointed,
     which also cuts the lineage.
 
@@ -32,7 +34,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -118,7 +120,7 @@ def fit_binning(df: DataFrame, numeric: list[str], categorical: list[str], max_b
 
 def _uniform(h: np.ndarray, round_: int, tree: int) -> np.ndarray:
     """Seeded per-row uniform in [0, 1) for the row sample of one tree and round."""
-    z = h.astype(np.uint64) + np.uint64(round_ * 1_000_003 + tree * 7919 + 1) * _MIX1
+    z = h.astype(np.uint64) + np.array([round_ * 1_000_003 + tree * 7919 + 1], np.uint64) * _MIX1
     z = (z ^ (z >> np.uint64(30))) * _MIX2
     z = z ^ (z >> np.uint64(31))
     return (z >> np.uint64(11)).astype(np.float64) / float(1 << 53)
@@ -201,106 +203,115 @@ class _Grower:
         self.slots = [(c, t) for c, o in enumerate(options) for t in range(o.num_parallel_tree)]
         self.depth = max(o.max_tree_depth for o in options)
 
-    def grow_round(self, state: DataFrame, round_: int, n_feat: int) -> list[dict]:
+    def sampled(self, pdf: pd.DataFrame, slot: int, round_: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which rows a tree learns from, and g and h of all rows."""
+        config, tree = self.slots[slot]
+        p = 1.0 / (1.0 + np.exp(-pdf[f"m{config}"].to_numpy()))
+        row_hash = pdf["hash"].to_numpy().astype(np.int64).view(np.uint64)
+        return _uniform(row_hash, round_, tree) < self.settings.subsample, p - pdf["y"].to_numpy(), p * (1 - p)
+
+    def root_totals(self, state: DataFrame, round_: int) -> dict[tuple[int, int], tuple[float, float]]:
+        """Sums of g and h over each tree's rows, by (slot, node)."""
+
+        def totals(batches):
+            found = np.zeros((len(self.slots), 2))
+            for pdf in batches:
+                for slot in range(len(self.slots)):
+                    keep, g, h = self.sampled(pdf, slot, round_)
+                    found[slot] += g[keep].sum(), h[keep].sum()
+            yield pd.DataFrame({"slot": range(len(found)), "g": found[:, 0], "h": found[:, 1]})
+
+        rows = state.mapInPandas(totals, "slot INT, g DOUBLE, h DOUBLE").groupBy("slot").agg(F.sum("g"), F.sum("h"))
+        return {(slot, 0): (g, h) for slot, g, h in rows.collect()}
+
+    def grow_round(self, state: DataFrame, round_: int) -> list[dict]:
+        """Grow one tree for each slot on the current margins."""
         spark = state.sparkSession
         trees = [_empty_tree(self.options[c].max_tree_depth) for c, _ in self.slots]
-        open_nodes = {s: {0} for s in range(len(self.slots))}
-        is_cat = self.binning.is_cat
-        lambdas = [float(self.options[c].l2_reg) for c, _ in self.slots]
-        max_depths = [self.options[c].max_tree_depth for c, _ in self.slots]
-        subsample, mcw = self.settings.subsample, self.settings.min_child_weight
-        slot_tree = [t for _, t in self.slots]
-        slot_cfg = [c for c, _ in self.slots]
-
+        heaviest = 2 * self.settings.min_child_weight  # a lighter node has no valid split
+        open_nodes = self.root_totals(state, round_)
+        for (slot, node), (g, h) in open_nodes.items():
+            trees[slot]["value"][node] = -g / (h + self.options[self.slots[slot][0]].l2_reg) if h else 0.0
         for level in range(self.depth):
-            active = {s: n for s, n in open_nodes.items() if n and level < max_depths[s]}
-            if not active:
+            open_nodes = {key: total for key, total in open_nodes.items()
+                          if total[1] >= heaviest and level < self.options[self.slots[key[0]][0]].max_tree_depth}
+            if not open_nodes:
                 break
-            bc = spark.sparkContext.broadcast({
-                "trees": trees, "active": {s: sorted(n) for s, n in active.items()},
-            })
-
-            def sums(batches, level=level, bc=bc):
-                payload = bc.value
-                for pdf in batches:
-                    bins = _bin_matrix(pdf, n_feat)
-                    # Number the batch's bins across all features, for one bincount per tree.
-                    coded = [np.unique(bins[:, j], return_inverse=True) for j in range(n_feat)]
-                    values = np.concatenate([v for v, _ in coded])
-                    sizes = [len(v) for v, _ in coded]
-                    owner = np.repeat(np.arange(n_feat), sizes)
-                    codes = np.column_stack([c for _, c in coded]) + np.cumsum([0, *sizes[:-1]])
-                    y = pdf["y"].to_numpy()
-                    h64 = pdf["hash"].to_numpy().astype(np.int64).view(np.uint64)
-                    for s, nodes in payload["active"].items():
-                        p = 1.0 / (1.0 + np.exp(-pdf[f"m{slot_cfg[s]}"].to_numpy()))
-                        g, hh = p - y, p * (1 - p)
-                        node = _route(payload["trees"][s], bins, is_cat, level)
-                        keep = np.isin(node, nodes) & (_uniform(h64, round_, slot_tree[s]) < subsample)
-                        if not keep.any():
-                            continue
-                        key = (node[keep][:, None] * len(values) + codes[keep]).ravel()
-                        uniq, inv = np.unique(key, return_inverse=True)
-                        code = uniq % len(values)
-                        yield pd.DataFrame({
-                            "slot": np.full(len(uniq), s, np.int32),
-                            "node": (uniq // len(values)).astype(np.int32),
-                            "feature": owner[code].astype(np.int32),
-                            "bin": values[code],
-                            "g": np.bincount(inv, weights=np.repeat(g[keep], n_feat)),
-                            "h": np.bincount(inv, weights=np.repeat(hh[keep], n_feat)),
-                        })
-
-            def hist(batches, sums=sums):
-                return _summed(sums(batches))
-
-            partial = state.mapInPandas(hist, HIST_SCHEMA)
-            splits = self._best_splits(partial, lambdas, mcw).collect()
-            bc.unpersist()
-            next_open = {s: set() for s in open_nodes}
-            for r in splits:
-                s, node = r["slot"], r["node"]
-                lam = lambdas[s]
-                tree = trees[s]
-                tree["value"][node] = -r["G"] / (r["H"] + lam)
-                best = r["best"]
+            sent = spark.sparkContext.broadcast((trees, open_nodes))
+            left_sides = state.mapInPandas(
+                lambda batches, level=level, sent=sent: _summed(self.left_sides(batches, round_, level, *sent.value)), HIST_SCHEMA)
+            splits = self._best_splits(left_sides, open_nodes).collect()
+            sent.unpersist()
+            parents, open_nodes = open_nodes, {}
+            for slot, node, best in splits:
                 if best is None or best["gain"] <= 1e-12:
                     continue
+                tree, l2_reg = trees[slot], self.options[self.slots[slot][0]].l2_reg
                 tree["leaf"][node] = False
                 tree["feature"][node] = best["feature"]
                 tree["threshold"][node] = best["bin"]
-                left, right = 2 * node + 1, 2 * node + 2
-                tree["value"][left] = -best["gl"] / (best["hl"] + lam)
-                tree["value"][right] = -best["gr"] / (best["hr"] + lam)
-                if level + 1 < max_depths[s]:
-                    next_open[s].update((left, right))
-            open_nodes = next_open
+                g, h = parents[slot, node]
+                sides = (best["g"], best["h"]), (g - best["g"], h - best["h"])
+                for child, total in enumerate(sides, 2 * node + 1):
+                    tree["value"][child] = -total[0] / (total[1] + l2_reg)
+                    open_nodes[slot, child] = total
         return trees
 
-    def _best_splits(self, partial: DataFrame, lambdas: list[float], mcw: float) -> DataFrame:
-        # Merged by the full key first, so that a root node's task gets one row for each value;
-        # one more exchange then serves both the per-feature window and the choice per node.
-        hist = (partial.groupBy(*HIST_KEYS).agg(F.sum("g").alias("g"), F.sum("h").alias("h"))
-                .repartition("slot", "node"))
-        cat_ids = [j for j, c in enumerate(self.binning.is_cat) if c]
-        is_cat = F.col("feature").isin(cat_ids) if cat_ids else F.lit(False)
-        group = Window.partitionBy("slot", "node", "feature")
-        upto = group.orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
-        lam = F.element_at(F.array(*[F.lit(x) for x in lambdas]), F.col("slot") + 1)
-        h = (hist.withColumn("g_tot", F.sum("g").over(group)).withColumn("h_tot", F.sum("h").over(group))
-             .withColumn("gl", F.when(is_cat, F.col("g")).otherwise(F.sum("g").over(upto)))
-             .withColumn("hl", F.when(is_cat, F.col("h")).otherwise(F.sum("h").over(upto)))
-             .withColumn("gr", F.col("g_tot") - F.col("gl")).withColumn("hr", F.col("h_tot") - F.col("hl"))
-             .withColumn("lam", lam))
-        gain = (F.col("gl") ** 2 / (F.col("hl") + F.col("lam")) + F.col("gr") ** 2 / (F.col("hr") + F.col("lam"))
-                - F.col("g_tot") ** 2 / (F.col("h_tot") + F.col("lam")))
-        valid = (F.col("hl") >= mcw) & (F.col("hr") >= mcw)
-        cand = F.when(valid, F.struct(gain.alias("gain"), F.col("feature"), F.col("bin"), F.col("gl"),
-                                      F.col("hl"), F.col("gr"), F.col("hr")))
-        return h.groupBy("slot", "node").agg(
-            F.first("g_tot").alias("G"), F.first("h_tot").alias("H"),
-            F.max_by(cand, F.when(valid, F.struct(gain, -F.col("feature"), F.bitwise_not("bin")))).alias("best"),
-        )
+    def left_sides(self, batches: Iterator[pd.DataFrame], round_: int, level: int, trees: list[dict],
+                   open_nodes: dict) -> Iterator[pd.DataFrame]:
+        """Sums of g and h of the rows left of each possible split of the open nodes.
+
+        For a number these are the rows up to a bin, for every bin; for a text, the rows of
+        one value.
+        """
+        n_numeric, n_feat = len(self.binning.numeric), len(self.binning.features)
+        sizes = np.array([len(edges) + 2 for edges in self.binning.edges], np.int64)
+        offsets = np.concatenate([[0], np.cumsum(sizes)])
+        nodes_of = {slot: np.array(sorted(node for s, node in open_nodes if s == slot)) for slot in {s for s, _ in open_nodes}}
+        is_cat = self.binning.is_cat
+        for pdf in batches:
+            bins = _bin_matrix(pdf, n_feat)
+            # Number the texts of the batch across all features, for one bincount per tree.
+            coded = [np.unique(bins[:, j], return_inverse=True) for j in range(n_numeric, n_feat)]
+            texts = np.concatenate([np.zeros(0, np.int64), *(values for values, _ in coded)])
+            owner = np.repeat(np.arange(n_numeric, n_feat), [len(values) for values, _ in coded])
+            starts = np.searchsorted(owner, np.arange(n_numeric, n_feat))
+            codes = np.column_stack([code + start for (_, code), start in zip(coded, starts)]) if coded else None
+            for slot, nodes in nodes_of.items():
+                keep, g, h = self.sampled(pdf, slot, round_)
+                node = _route(trees[slot], bins, is_cat, level)
+                place = np.minimum(np.searchsorted(nodes, node), len(nodes) - 1)
+                keep &= nodes[place] == node
+                if not keep.any():
+                    continue
+                place, g, h = place[keep], g[keep], h[keep]
+                found = []
+                if n_numeric:
+                    key = (place[:, None] * offsets[-1] + bins[keep, :n_numeric] + offsets[:-1]).ravel()
+                    sums = [np.bincount(key, np.repeat(x, n_numeric), len(nodes) * offsets[-1]).reshape(len(nodes), -1) for x in (g, h)]
+                    for j, (first, end) in enumerate(zip(offsets, offsets[1:])):
+                        left = [x[:, first:end].cumsum(axis=1) for x in sums]
+                        at, code = np.nonzero(left[1])
+                        found.append((nodes[at], np.full(len(at), j), code, left[0][at, code], left[1][at, code]))
+                if codes is not None:
+                    key, inverse = np.unique((place[:, None] * len(texts) + codes[keep]).ravel(), return_inverse=True)
+                    at, code = np.divmod(key, len(texts))
+                    found.append((nodes[at], owner[code], texts[code], *(np.bincount(inverse, np.repeat(x, len(coded))) for x in (g, h))))
+                columns = [np.concatenate(column) for column in zip(*found)]
+                yield pd.DataFrame(dict(zip(HIST_KEYS[1:] + ["g", "h"], columns))).assign(slot=slot)[HIST_KEYS + ["g", "h"]]
+
+    def _best_splits(self, left_sides: DataFrame, open_nodes: dict) -> DataFrame:
+        """The split of the highest gain of each open node; of equal ones, the first feature and bin."""
+        totals = left_sides.sparkSession.createDataFrame(
+            [(slot, node, float(g), float(h), float(self.options[self.slots[slot][0]].l2_reg)) for (slot, node), (g, h) in open_nodes.items()],
+            "slot INT, node INT, all_g DOUBLE, all_h DOUBLE, l2 DOUBLE")
+        sides = left_sides.groupBy(*HIST_KEYS).agg(F.sum("g").alias("g"), F.sum("h").alias("h")).join(F.broadcast(totals), ["slot", "node"])
+        g, h, all_g, all_h, l2 = map(F.col, ("g", "h", "all_g", "all_h", "l2"))
+        gain = g**2 / (h + l2) + (all_g - g) ** 2 / (all_h - h + l2) - all_g**2 / (all_h + l2)
+        least = self.settings.min_child_weight
+        valid = sides.filter((h >= least) & (all_h - h >= least)).withColumn("gain", gain)
+        return valid.groupBy("slot", "node").agg(
+            F.max_by(F.struct("gain", "feature", "bin", "g", "h"), F.struct("gain", -F.col("feature"), F.bitwise_not("bin"))))
 
 
 def fit_many(df: DataFrame, label: str, id_cols: list[str], options: list[BoostOptions],
@@ -326,7 +337,7 @@ def fit_many(df: DataFrame, label: str, id_cols: list[str], options: list[BoostO
     schema = state.schema
 
     for round_ in range(settings.rounds):
-        trees = grower.grow_round(state, round_, n_feat)
+        trees = grower.grow_round(state, round_)
         per_cfg = [[trees[s] for s, (c, _) in enumerate(grower.slots) if c == ci] for ci in range(len(options))]
         for ci, ts in enumerate(per_cfg):
             history[ci].append(ts)

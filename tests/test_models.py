@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,3 +114,41 @@ def test_feature_groups_are_left_out_on_unchanged_rows(spark, mid_dir, train_row
     assert rows["none"]["auc_loss"] == 0
     for r in rows.values():
         assert r["auc_loss"] == pytest.approx(rows["none"]["roc_auc"] - r["roc_auc"])
+
+
+def _plain_splits(rows, is_cat, l2, depth, node=0):
+    """Every split of one tree, found by trying all of them; rows are (bins, g, h)."""
+    best = None
+    for feature, bins in enumerate(zip(*[row[0] for row in rows])):
+        for value in sorted(set(bins)):
+            sides = [[0.0, 0.0], [0.0, 0.0]]
+            for x, (_, g, h) in zip(bins, rows):
+                side = sides[0] if (x == value if is_cat[feature] else x <= value) else sides[1]
+                side[0] += g
+                side[1] += h
+            if min(h for _, h in sides) >= 1.0:
+                gain = sum(g * g / (h + l2) for g, h in sides) - sum(r[1] for r in rows) ** 2 / (sum(r[2] for r in rows) + l2)
+                if best is None or gain > best[0] + 1e-9:
+                    best = gain, feature, value
+    if not depth or best is None or best[0] <= 1e-9:
+        return {}
+    _, feature, value = best
+    left = [row for row in rows if (row[0][feature] == value if is_cat[feature] else row[0][feature] <= value)]
+    right = [row for row in rows if row not in left]
+    return {node: (feature, value)} | _plain_splits(left, is_cat, l2, depth - 1, 2 * node + 1) | _plain_splits(right, is_cat, l2, depth - 1, 2 * node + 2)
+
+
+def test_boosted_trees_split_like_a_plain_version(spark):
+    rng = random.Random(8)
+    rows = [(k, rng.choice([None, *map(float, range(40))]), rng.random(), rng.choice("abcdef"), k % 50) for k in range(400)]
+    rows = [(*row[:4], int(rng.random() < (0.7 if (row[1] or 0) > 20 or row[3] == "c" else 0.2))) for row in rows]
+    df = spark.createDataFrame(rows, "id BIGINT, x DOUBLE, z DOUBLE, t STRING, y BIGINT")
+    model = clf.fit_boosted(df, "y", ["x", "z"], ["t"], ["id"], BoostOptions(num_parallel_tree=1, max_tree_depth=4),
+                            BoostSettings(rounds=1, subsample=1.0))
+    rate = sum(row[4] for row in rows) / len(rows)
+    # The id tells equal rows apart; one row alone is too light to be split off by it.
+    binned = df.select("id", *model.binning.columns(), "y").collect()
+    want = _plain_splits([((*row[1:4], row["id"]), rate - row["y"], rate * (1 - rate)) for row in binned], [False, False, True, True], 0.1, 4)
+    [[tree]] = model.rounds
+    found = {node: (tree["feature"][node], tree["threshold"][node]) for node in range(len(tree["leaf"])) if not tree["leaf"][node]}
+    assert found == want and len(found) > 5
