@@ -58,7 +58,7 @@ class Memory(dict):
         return value
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The letter that stands for each byte in the vocabulary's strings.
 
     Printable Latin-1 characters stand for themselves; the other bytes take the
@@ -82,7 +82,7 @@ class BytePairCodec:
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         vocabulary = content["model"]["vocab"]
-        letters = _byte_letters()
+        letters = byte_letters()
         byte_of = {letter: byte for byte, letter in enumerate(letters)}
         self.first_ids = [vocabulary[letter] for letter in letters]
         merges = [pair if isinstance(pair, list) else pair.split(" ") for pair in content["model"]["merges"]]
