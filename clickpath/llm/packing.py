@@ -15,6 +15,7 @@ the sequence whose gap they fill best.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from math import isqrt
 
@@ -24,11 +25,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickpath.llm.byte_pairs import Memory, byte_letters
 from clickpath.llm.tables import table
 from clickpath.sources.store import checkpointed
 
-#: Words whose token ids a Python worker remembers, at most.
-REMEMBERED_WORDS = 1_000_000
+#: New words whose token ids a Python worker remembers before it forgets those long unused.
+REMEMBERED_WORDS = 600_000
 
 _PUNCTUATION = ".,;:!?*#$%&|"
 
@@ -40,60 +42,35 @@ class WordEncoder:
 
     Words are cut at spaces and line ends, and punctuation behind a word is
     looked up by itself; the ids of a text are those of the parts, one after
-    another.  So the tokenizer must drop white space, and none of its tokens may
-    hold both letters and the punctuation after them.
+    another.  So the tokenizer must drop white space and case, and none of its
+    tokens may hold both letters and the punctuation after them.  It has to be a
+    byte-level one.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        special = self.tokenizer.get_added_tokens_decoder()
-        self.border_id = max(special, default=None)
-        self.border = special[self.border_id].content if special else ""
-
-    def _learn(self, words: list[str]) -> None:
-        """Remember the words' ids, looking up what stands before their punctuation just once."""
-        whole, cut = [], []
-        for word in words:
-            stem = word.rstrip(_PUNCTUATION)
-            if stem != word and stem[-1:].lower()[-1:].isalnum() and self.border[:1] not in word:
-                cut.append((word, stem, word[len(stem) :]))
-            else:
-                whole.append(word)
-        parts = {part for _, *both in cut for part in both}
-        self._encode([*parts.difference(self.known, whole), *whole])
-        for word, stem, tail in cut:
-            self.known[word] = self.known[stem] + self.known[tail]
-
-    def _encode(self, words: list[str]) -> None:
-        # Words are encoded together, with a special token between them; one
-        # that could hold part of that token is encoded alone.
-        mark = self.border[:1]
-        alone = [word for word in words if not mark or mark in word]
-        for word, code in zip(alone, self.tokenizer.encode_batch(alone, add_special_tokens=False)):
-            self.known[word] = np.array(code.ids, "<u4").tobytes()
-        together = [word for word in words if mark and mark not in word]
-        for start in range(0, len(together), 4096):
-            part = together[start : start + 4096]
-            [code] = self.tokenizer.encode_batch_fast([self.border.join(part)], add_special_tokens=False)
-            ids = np.array(code.ids, "<u4")
-            ends = [*(np.flatnonzero(ids == self.border_id) * 4).tolist(), 4 * len(ids)]
-            data, begin = ids.tobytes(), 0
-            for word, end in zip(part, ends):
-                self.known[word] = data[begin:end]
-                begin = end + 4
+        self.merged = self.tokenizer.model.tokenize
+        self.letters = dict(enumerate(byte_letters()))
+        self.known = Memory(self._code, REMEMBERED_WORDS)
+
+    def _code(self, word: str) -> bytes:
+        stem = word.rstrip(_PUNCTUATION)
+        if stem != word and stem[-1:].isalnum():
+            return self.known[stem] + self.known[word[len(stem) :]]
+        if not word.isalpha() or max(word) > "ÿ":
+            return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        lower = word.lower()  # one piece, of which the tokenizer changes only the case
+        if lower != word:
+            return self.known[lower]
+        tokens = self.merged(word.encode().decode("latin-1").translate(self.letters))
+        return array("I", [token.id for token in tokens]).tobytes()
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of every text."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        wanted = set().union(*split)
-        if len(self.known) + len(wanted) > REMEMBERED_WORDS:
-            self.known.clear()
-        self._learn([word for word in wanted if word not in self.known])
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+        for text in texts:
+            yield b"".join(map(self.known.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
 def tokenized_pieces(
