@@ -8,12 +8,12 @@ probability of at least 0.93 at any depth, so ``trees=4`` leaves about one such
 pair in 65,000 to chance.
 
 * Documents with equal sets are one class from the start, however many they are.
-* A node that is still large at the last level holds near copies of one text.
-  It is dealt into blocks at random, and two of its documents, the same in every
-  block, tie the blocks together.  Near copies share most of their large nodes, so
-  a few nodes of each document link most of them; all nodes are then compared for
-  what is not linked yet.
-* Signatures only propose pairs.  Each proposed link is confirmed on full sets.
+* Nodes that are still large at the last level hold near copies of one text, a family.
+  Each copy is described by its differences from what most of the family have in common.
+  Where two copies share no difference, their numbers of differences tell whether they are
+  linked, so one copy with few differences links most of the family at once.  Only the
+  rest is compared by the differences themselves, in blocks, and exactly.
+* In small nodes, signatures propose pairs, and each is confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -30,26 +30,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpath.llm.tables import table
-from clickpath.llm.words import mix, runs, texts_of, word_blocks
+from clickpath.llm.words import distinct, mix, runs, texts_of, word_blocks
 from clickpath.sources.store import checkpointed
 
 #: MinHash coordinates of a document; each is kept as 32 bits.
 COORDINATES = 64
 
-#: Large nodes in which a document is compared before its links are counted.
-LARGE_NODES = 6
-
 #: Standard deviations by which signatures may understate a link.
 MARGIN = 4
 
-#: Chance that all pairs which tie two groups of a node are no links, at which the first look proposes no more; in
-#: small nodes and in large ones.  What these pairs do not link is compared again in full.
-DOUBT, LARGE_DOUBT = 0.001, 0.5
+#: Chance that all pairs which tie two groups of a node are no links, at which the first look proposes no more.  What
+#: these pairs do not link is compared again in full.
+DOUBT = 0.001
+
+#: With how many others a document of a small node is first tried again.
+MOST_ALIKE = 2
 
-#: Documents on each side of a comparison between groups, and how many of them each is first tried with.
-BLOCK, MOST_ALIKE = 256, 2
+#: Copies of a family on each side of a comparison, and differences that are looked at together.
+BLOCK, TOGETHER = 4096, 1024
 
-#: From a node's signatures, set sizes, groups and whether a document seeks links: the two sides of pairs to confirm.
+#: From a node's signatures, set sizes, groups and families: the two sides of pairs to confirm.
 Compare = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[list[int], list[int]]]
 
 _SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -59,7 +59,7 @@ def _sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
     """The set of shingle hashes of every text; shorter texts are one shingle."""
     for _, hashes, splits in word_blocks(texts_of(batch.column(1))):
         for begin, end in zip(splits, splits[1:]):
-            yield np.unique(runs(hashes[begin:end], min(width, end - begin))) if end > begin else hashes[:0]
+            yield distinct(runs(hashes[begin:end], min(width, end - begin))) if end > begin else hashes[:0]
 
 
 def signatures(docs: DataFrame, width: int, id_col: str, text_col: str) -> DataFrame:
@@ -119,19 +119,6 @@ def _small_nodes(classes: DataFrame, trees: int, branches: int, depth: int, node
     return reduce(DataFrame.unionAll, found), level
 
 
-def _blocks(level: DataFrame, node_size: int) -> DataFrame:
-    """Deal large nodes into blocks at random, tied by two documents that are in every block of a node."""
-    blocks = F.ceil(F.col("size") / node_size)
-    dealt = level.select(F.xxhash64("node", F.pmod(F.xxhash64("doc", "node"), blocks)).alias("node"), "doc", "size")
-    drawn = F.struct(F.xxhash64("node", "doc").alias("draw"), F.col("doc").alias("doc"))
-    ties = (
-        level.groupBy("node", "size").agg(F.min(drawn).alias("a"), F.max(drawn).alias("b"))
-        .select("node", "size", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"), "a", "b")
-        .select(F.xxhash64("node", "block").alias("node"), F.explode(F.array("a.doc", "b.doc")).alias("doc"), "size")
-    )
-    return dealt.unionAll(ties)
-
-
 def _possible(marks: np.ndarray, sizes: np.ndarray, others: np.ndarray, other_sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Number of equal coordinates of each two documents, and whether they can be linked.
 
@@ -162,9 +149,9 @@ def _likely_links(percent: int, doubt_left: float) -> Compare:
     doubts = [log(max(0.5 * erfc((n / COORDINATES - share) / spread / 2**0.5), 1e-12)) for n in range(COORDINATES + 1)]
     enough = log(doubt_left)
 
-    def compare(marks: np.ndarray, sizes: np.ndarray, linked: np.ndarray, seeks: np.ndarray) -> tuple[list[int], list[int]]:
+    def compare(marks: np.ndarray, sizes: np.ndarray, linked: np.ndarray, family: np.ndarray) -> tuple[list[int], list[int]]:
         alike, possible = _possible(marks, sizes, marks, sizes, percent)
-        first, second = np.nonzero(np.triu(possible, 1))
+        first, second = np.nonzero(np.triu(possible & (family[:, None] != family), 1))
         scores = alike[first, second].astype(int)
         group = np.unique(linked, return_inverse=True)[1]  # numbers below len(marks)
         doubt = np.zeros((len(marks), len(marks)))
@@ -186,39 +173,35 @@ def _likely_links(percent: int, doubt_left: float) -> Compare:
 
 
 def _links_between_groups(percent: int, most: int | None = None) -> Compare:
-    """Propose possible pairs of a document that seeks links and one of another group: all, or its ``most`` alike."""
-
-    def compare(marks: np.ndarray, sizes: np.ndarray, linked: np.ndarray, seeks: np.ndarray) -> tuple[list[int], list[int]]:
-        own, met = np.flatnonzero(seeks), np.flatnonzero(~seeks)
-        alike, possible = _possible(marks[own], sizes[own], marks[met], sizes[met], percent)
-        possible &= linked[own][:, None] != linked[met]
-        if most and len(met) > most:
+    """Propose possible pairs of documents of different groups and families: all, or each document's ``most`` alike."""
+
+    def compare(marks: np.ndarray, sizes: np.ndarray, linked: np.ndarray, family: np.ndarray) -> tuple[list[int], list[int]]:
+        groups, group, counts = np.unique(linked, return_inverse=True, return_counts=True)
+        own = np.flatnonzero(group != counts.argmax())  # those of the largest group meet them all
+        alike, possible = _possible(marks[own], sizes[own], marks, sizes, percent)
+        possible &= (linked[own][:, None] != linked) & (family[own][:, None] != family)
+        if most and len(marks) > most:
             ranks = np.argsort(np.argsort(-(alike * possible).astype(int), axis=1, kind="stable"), axis=1)
             possible &= ranks < most
         first, second = np.nonzero(possible)
-        return own[first].tolist(), met[second].tolist()
+        return own[first].tolist(), second.tolist()
 
     return compare
 
 
-def _propose(compare: Compare):
-    """Apply ``compare`` to the rows of each node, which follow each other."""
+def _by_node(compare: Callable[[pa.Table], tuple[list[int], list[int]]]):
+    """Apply ``compare`` to the rows of each node, which follow each other, and return the documents of its pairs of rows."""
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in _with_last(batches):
             whole = pa.Table.from_batches([x for x in (rest, batch) if x is not None]).combine_chunks()
-            last = batch is None
             nodes = whole.column("node").to_numpy()
             cuts = np.flatnonzero(np.diff(nodes)) + 1
-            ends = [*cuts.tolist(), *([len(nodes)] if last else [])]
-            marks = np.frombuffer(b"".join(whole.column("signature").to_pylist()), "<u4").reshape(-1, COORDINATES)
-            sizes = np.stack([whole.column(c).to_numpy() for c in ("n_shingles", "n_shared")], axis=1)
-            linked, seeks = (whole.column(c).to_numpy() for c in ("linked", "seeks"))
             begin, left, right = 0, [], []
-            for end in ends:
+            for end in [*cuts.tolist(), *([len(nodes)] if batch is None else [])]:
                 if end - begin > 1:
-                    a, b = compare(*(x[begin:end] for x in (marks, sizes, linked, seeks)))
+                    a, b = compare(whole.slice(begin, end - begin))
                     left += [begin + k for k in a]
                     right += [begin + k for k in b]
                 begin = end
@@ -230,6 +213,17 @@ def _propose(compare: Compare):
     return propose
 
 
+def _proposed(compare: Compare) -> Callable[[pa.Table], tuple[list[int], list[int]]]:
+    """``compare`` on the rows of a node."""
+
+    def pairs(rows: pa.Table) -> tuple[list[int], list[int]]:
+        marks = np.frombuffer(b"".join(rows.column("signature").to_pylist()), "<u4").reshape(-1, COORDINATES)
+        sizes = np.stack([rows.column(c).to_numpy() for c in ("n_shingles", "n_shared")], axis=1)
+        return compare(marks, sizes, rows.column("linked").to_numpy(), rows.column("family").to_numpy())
+
+    return pairs
+
+
 def _with_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
     """The batches that have rows, then None if there were any."""
     some = False
@@ -242,35 +236,16 @@ def _with_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | N
 
 
 def _pairs(nodes: DataFrame, classes: DataFrame, compare: Compare) -> DataFrame:
-    """Pairs (a, b) to confirm, from rows (node, doc, linked, seeks) where equal ``linked`` needs no more links."""
+    """Pairs (a, b) to confirm, from rows (node, doc, linked, family); equal ``linked`` or ``family`` needs no more links."""
     kind = classes.schema["doc"].dataType
     return (
         nodes.join(classes, "doc").repartition("node").sortWithinPartitions("node")
-        .select("node", "doc", "signature", "n_shingles", "n_shared", "linked", "seeks")
-        .mapInArrow(_propose(compare), T.StructType([T.StructField(c, kind) for c in "ab"]))
+        .select("node", "doc", "signature", "n_shingles", "n_shared", "linked", "family")
+        .mapInArrow(_by_node(_proposed(compare)), T.StructType([T.StructField(c, kind) for c in "ab"]))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a <> b").distinct()
     )
 
 
-def _open_nodes(nodes: DataFrame) -> DataFrame:
-    """Deal rows (node, doc, linked) out so that any two documents of different groups in a node meet.
-
-    Documents outside a node's largest group seek links and meet all documents of the
-    node, in blocks of bounded size.  Nodes of one group are left out.
-    """
-    groups = nodes.groupBy("node", "linked").agg(F.count(F.lit(1)).alias("n"))
-    largest = groups.groupBy("node").agg(F.max(F.struct("n", "linked")).alias("largest"), F.sum("n").alias("size"))
-    apart = F.col("size") - F.col("largest.n")
-    rows = nodes.join(largest.filter(apart > 0), "node")
-    blocks, seeking = (F.ceil(n / BLOCK) for n in (F.col("size"), apart))
-    place = F.xxhash64("doc", "node")
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
-    seek = rows.filter(F.col("linked") != F.col("largest.linked")).select(
-        "node", every(blocks).alias("block"), F.pmod(place, seeking).alias("seeking"), "doc", "linked", F.lit(True).alias("seeks"))
-    meet = rows.select("node", F.pmod(place, blocks).alias("block"), every(seeking).alias("seeking"), "doc", "linked", F.lit(False))
-    return seek.unionAll(meet).select(F.xxhash64("node", "block", "seeking").alias("node"), "doc", "linked", "seeks")
-
-
 def _shingles(docs: DataFrame, wanted: DataFrame, width: int, id_col: str, text_col: str) -> DataFrame:
     """Full shingle sets, as rows (doc, shingles), of the ids in ``wanted``."""
 
@@ -330,6 +305,105 @@ def components(links: DataFrame) -> DataFrame:
         before = state
 
 
+def _differences(members: DataFrame, percent: int) -> DataFrame:
+    """Describe rows (family, doc, shingles) by how each document differs from its family.
+
+    The family's common set has the shingles that more than half of its documents have.
+    Returns family, doc, the ``differences`` from it, ``weight`` (100 for each missing
+    shingle and ``percent`` for each added one), ``reach`` (the other way round) and
+    ``limit``.  Two documents with ``s`` differences in common are linked just if their
+    weights add up to ``limit + (100 + percent) * s`` at most.
+    """
+    sizes = members.groupBy("family").agg(F.count(F.lit(1)).alias("size"))
+    counts = members.select("family", F.explode("shingles").alias("shingle")).groupBy("family", "shingle").count()
+    common = counts.join(sizes, "family").filter("2 * count > size").groupBy("family").agg(F.collect_list("shingle").alias("common"))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, numbers = [], []
+            for own, shared in zip(batch.column("shingles"), batch.column("common")):
+                own = own.values.to_numpy()
+                shared = np.sort(shared.values.to_numpy()) if shared.is_valid else own[:0]
+                both = np.intersect1d(own, shared, assume_unique=True)
+                apart = np.setxor1d(own, shared, assume_unique=True)
+                missing, added = len(shared) - len(both), len(own) - len(both)
+                found.append(apart)
+                numbers.append((100 * missing + percent * added, percent * missing + 100 * added, (100 - percent) * len(shared)))
+            columns = [batch.column("family"), batch.column("doc"), pa.array(found, pa.list_(pa.int64()))]
+            columns += [pa.array(column, pa.int64()) for column in zip(*numbers)] or [pa.array([], pa.int64())] * 3
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    kind = members.schema["doc"].dataType.simpleString()
+    names = ["family", "doc", "differences", "weight", "reach", "limit"]
+    rows = members.join(common, "family", "left").select("family", "doc", "shingles", "common")
+    return rows.mapInArrow(describe, f"family {kind}, doc {kind}, differences array<long>, weight long, reach long, limit long")
+
+
+def _family_links(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect what is connected within each family, from rows (family, doc, shingles)."""
+    described = checkpointed(_differences(members, percent))
+    plainest = described.groupBy("family").agg(F.min(F.struct("weight", "doc")).alias("plainest"), F.max("reach").alias("furthest"))
+    described = described.join(plainest, "family")
+    near = F.col("weight") + F.col("plainest.weight") <= F.col("limit")
+    star = described.filter(near & (F.col("doc") != F.col("plainest.doc"))).select(F.col("doc").alias("a"), F.col("plainest.doc").alias("b"))
+    # A document has no more differences in common with another one than that one has.
+    seeking = described.filter(~near & (F.col("weight") - F.col("limit") <= F.col("furthest")))
+    needs = seeking.groupBy("family").agg(F.count(F.lit(1)).alias("seekers"), F.min(F.col("weight") - F.col("limit")).alias("need"))
+    met = described.join(needs, "family").filter("reach >= need")
+    blocks = met.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"), F.ceil(F.first("seekers") / BLOCK).alias("sides"))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    dealt = lambda n: F.pmod(F.xxhash64("doc"), F.col(n))
+    rest = ["doc", "differences", "weight", "reach", "limit"]
+    seek = seeking.join(blocks, "family").select("family", dealt("sides").alias("side"), every("blocks").alias("block"), F.lit(True).alias("seeks"), *rest)
+    meet = met.join(blocks, "family").select("family", every("sides").alias("side"), dealt("blocks").alias("block"), F.lit(False).alias("seeks"), *rest)
+    node = F.xxhash64("family", "side", "block").alias("node")
+    kind = members.schema["doc"].dataType
+    return star.unionAll(
+        seek.unionAll(meet).select(node, "seeks", *rest).repartition("node").sortWithinPartitions("node")
+        .mapInArrow(_by_node(lambda rows: _linked_copies(rows, percent)), T.StructType([T.StructField(c, kind) for c in "ab"])))
+
+
+def _linked_copies(rows: pa.Table, percent: int) -> tuple[list[int], list[int]]:
+    """Rows of a block whose documents are linked: as few pairs as connect all linked ones."""
+    seeks = rows.column("seeks").to_numpy()
+    own, met = np.flatnonzero(seeks), np.flatnonzero(~seeks)
+    if not len(own) or not len(met):
+        return [], []
+    lists = rows.column("differences").combine_chunks()
+    values, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy())
+    place = np.zeros(len(rows), int)
+    place[own], place[met] = np.arange(len(own)), np.arange(len(met))
+    sides = [(values[seeks[owner] == side], place[owner[seeks[owner] == side]]) for side in (True, False)]
+    known = np.intersect1d(*(np.unique(found) for found, _ in sides), assume_unique=True)
+    shared = np.zeros((len(own), len(met)), np.float32)
+    for first in range(0, len(known), TOGETHER):
+        part = known[first : first + TOGETHER]
+        marks = []
+        for (found, at), size in zip(sides, shared.shape):
+            code = np.minimum(np.searchsorted(part, found), len(part) - 1)
+            has = part[code] == found
+            marks.append(np.zeros((size, len(part)), np.float32))
+            marks[-1][at[has], code[has]] = 1
+        shared += marks[0] @ marks[1].T
+    weight, limit = rows.column("weight").to_numpy(), rows.column("limit").to_numpy()[0]
+    linked = weight[own][:, None] + weight[met] <= limit + (100 + percent) * shared
+    left, right = [], []
+    new_own, new_met = np.ones(len(own), bool), np.ones(len(met), bool)
+    for root in range(len(own)):
+        waiting = [root] if new_own[root] else []
+        new_own[root] = False
+        while waiting:
+            at = waiting.pop()
+            for other in np.flatnonzero(linked[at] & new_met):
+                new_met[other] = False
+                more = np.flatnonzero(linked[:, other] & new_own)
+                new_own[more] = False
+                waiting += more.tolist()
+                left += [own[at], *own[more]]
+                right += [met[other]] * (len(more) + 1)
+    return left, right
+
+
 def near_duplicates(
     docs: DataFrame, width: int = 5, percent: int = 80, trees: int = 4, branches: int = 2, depth: int = 4,
     node_size: int = 64, id_col: str = "doc_id", text_col: str = "text",
@@ -349,27 +423,31 @@ def near_duplicates(
         known.join(least, "digest").filter(F.col("doc") == F.col("class")).select("doc", "n_shingles", F.col("n_shingles").alias("n_shared"), "signature").dropDuplicates(["doc"])
     )
     small, large = _small_nodes(classes, trees, branches, depth, node_size)
-    fullest = Window.partitionBy("doc").orderBy(F.desc("size"), "node")
-    first = checkpointed(_blocks(large, node_size)).withColumn("place", F.row_number().over(fullest)).filter(F.col("place") <= LARGE_NODES)
-    alone = F.xxhash64("doc").alias("linked"), F.lit(True).alias("seeks")
-    pairs = checkpointed(
-        _pairs(small.select("node", "doc", *alone), classes, _likely_links(percent, DOUBT))
-        .unionAll(_pairs(first.select("node", "doc", *alone), classes, _likely_links(percent, LARGE_DOUBT))).distinct())
-    # The first look leaves out only pairs of documents that it proposed for other pairs, or that are in large nodes.
-    wanted = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("wanted")).unionAll(large.select("doc")).distinct())
-    shingles = _shingles(docs, wanted, width, id_col, text_col)
-    found = components(_confirmed(pairs, shingles, percent))
-    nodes = checkpointed(small.unionAll(large.select("node", "doc")).join(wanted, F.col("doc") == F.col("wanted"), "left_semi"))
+    # Copies that meet in any large node are one family.
+    families = components(large.join(large.groupBy("node").agg(F.min("doc").alias("b")), "node").select(F.col("doc").alias("a"), "b"))
+    families = families.withColumnRenamed("component", "family")
+    copies = _shingles(docs, families.select(F.col("doc").alias("wanted")), width, id_col, text_col)
+    found = components(_family_links(copies.dropDuplicates(["doc"]).join(families, "doc"), percent))
+
+    def grouped(nodes: DataFrame) -> DataFrame:
+        return nodes.join(found, "doc", "left").join(families, "doc", "left").select(
+            "node", "doc", F.xxhash64(F.coalesce("component", "doc")).alias("linked"), F.xxhash64(F.coalesce("family", "doc")).alias("family"))
+
+    pairs = checkpointed(_pairs(grouped(small), classes, _likely_links(percent, DOUBT)))
+    # The first look leaves out only pairs of documents that it proposed for other pairs, or that are in families.
+    proposed = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    others = proposed.join(families, "doc", "left_anti").select(F.col("doc").alias("wanted"))
+    shingles = copies.unionAll(_shingles(docs, others, width, id_col, text_col)).dropDuplicates(["doc"])
+    links = found.select(F.col("doc").alias("a"), F.col("component").alias("b"))
+    found = components(links.unionAll(_confirmed(pairs, shingles, percent)))
+    nodes = checkpointed(small.join(shingles.select("doc"), "doc", "left_semi").select("node", "doc"))
     compared = checkpointed(classes.drop("n_shared").join(_shared(shingles), "doc"))
     for most in (MOST_ALIKE, None):  # few pairs link most groups that are still apart; then no possible pair is left out
-        linked = F.xxhash64(F.coalesce("component", "doc")).alias("linked")
-        again = _open_nodes(nodes.join(found, "doc", "left").select("node", "doc", linked))
-        untried = checkpointed(_pairs(again, compared, _links_between_groups(percent, most)).join(pairs, ["a", "b"], "left_anti"))
+        untried = checkpointed(_pairs(grouped(nodes), compared, _links_between_groups(percent, most)).join(pairs, ["a", "b"], "left_anti"))
         more = _confirmed(untried, shingles, percent)
         found = components(found.select(F.col("doc").alias("a"), F.col("component").alias("b")).unionAll(more))
         pairs = pairs.unionAll(untried)
-    grouped = found.withColumnRenamed("doc", "class")
-    by_set = least.join(grouped, "class", "left").select("digest", F.coalesce("component", "class").alias("component"))
+    by_set = least.join(found.withColumnRenamed("doc", "class"), "class", "left").select("digest", F.coalesce("component", "class").alias("component"))
     return signed.join(by_set, "digest", "left").select(
         F.col("doc").alias(id_col), "n_shingles",
         F.when(F.col("doc").isNotNull(), F.coalesce("component", "doc")).alias("component_id"),

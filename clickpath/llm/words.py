@@ -52,7 +52,7 @@ def texts_of(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
-def _hashed(data: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(data: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First byte and hash of every word."""
     inside = in_word[data]
     flags = np.zeros(len(data) + 2, np.int8)
@@ -90,7 +90,7 @@ def word_blocks(
     for first, end in blocks(texts):
         block = texts[first:end]
         data = np.frombuffer(b"\n".join(block), np.uint8)
-        starts, hashes = _hashed(LOWER[data] if lower else data, in_word)
+        starts, hashes = hashed_words(LOWER[data] if lower else data, in_word)
         begins = np.cumsum([0] + [len(x) + 1 for x in block])
         yield first, hashes, np.searchsorted(starts, begins)
 
@@ -104,6 +104,12 @@ def runs(words: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order; for many values, sorting is much faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 def per_text(values: np.ndarray, splits: np.ndarray) -> np.ndarray:
     """Sum of the values of each text, given one value for each word."""
     return np.diff(np.concatenate([[0], np.cumsum(values)])[splits])

@@ -120,14 +120,24 @@ def test_versions_with_few_links_between_their_copies_are_joined(spark):
     assert got == brute.components(texts, 2, 80)
 
 
-def test_all_documents_of_different_groups_meet_in_a_large_node(spark):
-    group = {doc: doc if doc < 400 else 400 for doc in range(700)}
-    nodes = spark.createDataFrame([(1, doc, g) for doc, g in group.items()], "node LONG, doc LONG, linked LONG")
-    sides: dict[int, tuple[list[int], list[int]]] = {}
-    for r in near_duplicates._open_nodes(nodes).collect():
-        sides.setdefault(r["node"], ([], []))[r["seeks"]].append(r["doc"])
-    met = {(min(a, b), max(a, b)) for others, seeking in sides.values() for a in seeking for b in others if group[a] != group[b]}
-    assert met == {(a, b) for a in group for b in group if a < b and group[a] != group[b]}
+@pytest.mark.parametrize("block", [40, 4096])
+def test_links_within_a_family_are_exact(spark, monkeypatch, block):
+    """Copies of three versions, most of them about 80% alike: what is linked is connected, and nothing else."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    monkeypatch.setattr(near_duplicates, "TOGETHER", 50)
+    rng = random.Random(6)
+    texts = {}
+    for version in range(3):
+        base = _changed(rng, [f"w{k}" for k in range(120)], 0.03 * version)
+        for _ in range(120):
+            texts[len(texts)] = " ".join(_changed(rng, base, rng.choice([0.01, 0.04, 0.06, 0.08])))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id LONG, text STRING")
+    sets = near_duplicates._shingles(docs, docs.selectExpr("doc_id AS wanted"), 2, "doc_id", "text")
+    links = near_duplicates._family_links(sets.selectExpr("7L AS family", "doc", "shingles"), 80)
+    want = brute.components(texts, 2, 80)
+    got = {r["doc"]: r["component"] for r in near_duplicates.components(links).collect()}
+    assert {doc: got.get(doc, doc) for doc in texts} == want
+    assert 3 < len(set(want.values())) < 300 and (block == 40 or links.count() < 2 * len(texts))
 
 
 def test_decontamination(spark, odd, documents, texts, mid_dir):
