@@ -23,16 +23,20 @@ from clickpath.sources.store import checkpoint_dir
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the quality classifier rejects."""
-    return classify_quality(docs, table(spark, sf_dir, "labels")).filter("quality_kept").select(docs.columns)
+    judged = classify_quality(docs.select(F.struct("*").alias("document"), "doc_id", "text", "source", "lang"), table(spark, sf_dir, "labels"))
+    return judged.filter("quality_kept").select("document.*")
 
 
 def cut_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that ten or more documents share; a document without other lines stays, empty."""
-    return drop_shared_lines(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    cut = drop_shared_lines(docs.select(F.struct("*").alias("document"), "doc_id", "text"))
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return cut.select(*[new.get(c, F.col("document").getField(c)).alias(c) for c in docs.columns])
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select(F.col("doc_id").alias("left_out")), F.col("doc_id") == F.col("left_out"), "left_anti")
+    """Leave out documents whose ``doc_id`` is in ``ids``; those without an id stay."""
+    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
