@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import pytest
 
@@ -27,6 +29,20 @@ def test_parallel_saves_are_all_found(spark, tmp_path):
         assert store.read_table_history(spark, f"table {name}", root).count() == sum(int(commit["lineage"]) for commit in mine)
 
 
+def test_a_cluster_without_a_warehouse_keeps_its_store_with_the_checkpoints():
+    def session(master: str, checkpoints: str | None, **conf: str) -> SimpleNamespace:
+        conf = {"spark.sql.warehouse.dir": f"file:{os.getcwd()}/spark-warehouse", **conf}
+        context = SimpleNamespace(master=master, getConf=dict, getCheckpointDir=lambda: checkpoints)
+        return SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: conf.get(key, default)), sparkContext=context)
+
+    cluster = "spark://made-up-host:7077"
+    assert store.store_root(session(cluster, None, **{"spark.checkpoint.dir": "hdfs:///kept/"})) == "hdfs:///kept/clickpath"
+    assert store.store_root(session(cluster, "hdfs:///kept/0b6c")) == "hdfs:///kept/clickpath"
+    assert store.store_root(session("local[2]", "/kept/0b6c")) == f"file:{os.getcwd()}/spark-warehouse/clickpath"
+    with pytest.raises(ValueError, match="executors share"):
+        store.store_root(session(cluster, None))
+
+
 def test_outputs_of_a_job_appear_together_or_not_at_all(spark, tmp_path):
     root = str(tmp_path)
     assert store.read_table_snapshot(spark, "a", root) is None
