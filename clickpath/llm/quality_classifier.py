@@ -217,17 +217,17 @@ def classify_quality(
     known = labels.filter(F.col("quality").isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.min(good).alias("good"))
     labelled = _share(known, labelled_rows, F.col("id"))
     texts = docs.select(F.col(id_col).alias("id"), "text", "source", "lang")
-    sample = checkpointed(texts.join(labelled, "id").repartition(SAMPLE_PARTITIONS))
+    # Texts stay where they are read: only bounded lists of ids are sent to them.
+    sample = checkpointed(texts.join(F.broadcast(labelled), "id").repartition(SAMPLE_PARTITIONS))
     held_out = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
     if sample.groupBy(held_out.alias("held"), "good").count().count() < 4:
         return docs.withColumns({"quality_score": F.lit(None).cast("double"), "quality_kept": F.lit(True)})
     train = sample.filter(~held_out).select("text", "source", "lang", *[F.col("good").alias(f"good_{view}") for view in VIEWS])
     weights = _fit(train, {view: np.zeros(size) for view, size in VIEWS.items()})
-    others = texts.join(known, "id", "left_anti")
     sure = float(np.log(confidence / (1 - confidence)))
     for _ in range(rounds):
-        told = checkpointed(others.select("id", "source", _odds(weights).alias("odds")))
-        taught = texts.join(checkpointed(_confident(told, sure, taught_rows)), "id").select(train.columns)
+        told = checkpointed(texts.select("id", "source", _odds(weights).alias("odds"))).join(known, "id", "left_anti")
+        taught = texts.join(F.broadcast(checkpointed(_confident(told, sure, taught_rows))), "id").select(train.columns)
         weights = _fit(checkpointed(train.unionAll(taught).repartition(SAMPLE_PARTITIONS)), weights)
     apart = np.array([(*odds, good) for odds, good in sample.filter(held_out).select(_odds(weights), "good").collect()])
     first, second, constant = _calibrated(apart[:, :2], apart[:, 2]).tolist()
