@@ -39,6 +39,8 @@ def test_a_cluster_without_a_warehouse_keeps_its_store_with_the_checkpoints():
     assert store.store_root(session(cluster, None, **{"spark.checkpoint.dir": "hdfs:///kept/"})) == "hdfs:///kept/clickpath"
     assert store.store_root(session(cluster, "hdfs:///kept/0b6c")) == "hdfs:///kept/clickpath"
     assert store.store_root(session("local[2]", "/kept/0b6c")) == f"file:{os.getcwd()}/spark-warehouse/clickpath"
+    assert store.store_root(session("local-cluster[3,2,1024]", "/kept/0b6c")) == "/kept/clickpath"
+    assert store.store_root(session("local-cluster[3,2,1024]", None)) == f"file:{os.getcwd()}/spark-warehouse/clickpath"
     with pytest.raises(ValueError, match="executors share"):
         store.store_root(session(cluster, None))
 
