@@ -56,6 +56,11 @@ class Features(NamedTuple):
     def odds(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.owner, weights[self.place] * self.value, self.n) + weights[-1]
 
+    def only(self, wanted: np.ndarray) -> Features:
+        """The wanted documents, with short numbers: a task holds all that it learns from."""
+        use, number = wanted[self.owner], np.cumsum(wanted, dtype=np.int32) - 1
+        return Features(int(wanted.sum()), number[self.owner[use]], self.place[use].astype(np.int32), self.value[use])
+
 
 def _beginnings(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A hash of the first four bytes of each word; they stand in for its many forms."""
@@ -77,7 +82,7 @@ def _block_features(texts: list[bytes], origins: list[tuple[str, str]]) -> tuple
     tokens = np.concatenate([hashes, _beginnings(LOWER[data], starts)]).astype(np.int64) & 0xFFFF
     owner, place = np.divmod(distinct(np.tile(np.repeat(np.arange(n), words), 2) << 16 | tokens), 1 << 16)
     different = np.bincount(owner, minlength=n)
-    text = Features(n, owner, place, np.ones(len(owner)))
+    text = Features(n, owner, place, np.ones(len(owner), np.int8))
     of_byte = np.repeat(np.arange(n), lengths + 1)[: len(data)]
     kinds = np.bincount(of_byte * (len(LAYOUT) + 1) + _KINDS[data], minlength=n * (len(LAYOUT) + 1)).reshape(n, -1)
     sizes, some = np.maximum(lengths, 1), np.maximum(words, 1)
@@ -97,16 +102,31 @@ def _features(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> Iterator[t
         yield _block_features(whole[first:end], origins[first:end])
 
 
+def _examples(batches: Iterator[pa.RecordBatch]) -> dict[str, tuple[Features, np.ndarray]]:
+    """Features and labels of the rows that each view learns from; of a text, only its features are held."""
+    found: dict[str, list[tuple[Features, np.ndarray]]] = {view: [] for view in VIEWS}
+    for batch in batches:
+        first = 0
+        for both in _features(*(batch.column(c) for c in ("text", "source", "lang"))):
+            for view, seen in zip(VIEWS, both):
+                good = batch.column(f"good_{view}").slice(first, seen.n).to_numpy(zero_copy_only=False)
+                known = ~np.isnan(good)
+                found[view].append((seen.only(known), good[known]))
+            first += both[0].n
+    examples = {}
+    for view, parts in found.items():
+        if parts:
+            starts = np.cumsum([0, *(seen.n for seen, _ in parts)]).tolist()
+            columns = zip(*((seen.owner + start, seen.place, seen.value) for (seen, _), start in zip(parts, starts)))
+            examples[view] = Features(starts[-1], *map(np.concatenate, columns)), np.concatenate([good for _, good in parts])
+    return examples
+
+
 def _improved(seen: Features, good: np.ndarray, weights: np.ndarray, step: float) -> np.ndarray:
-    """Weights after some passes of adaptive gradient steps over the rows whose ``good`` is known."""
+    """Weights after some passes of adaptive gradient steps over rows with the labels ``good``."""
     weights, squares = weights.copy(), np.full(len(weights), 1e-2)  # damps words seen in few rows
-    known = ~np.isnan(good)
-    if not known.any():
-        return weights
-    number = np.cumsum(known) - 1
-    use = known[seen.owner]
-    owner, place, value, good = number[seen.owner[use]], seen.place[use], seen.value[use], good[known]
-    cuts = np.searchsorted(owner, np.arange(0, len(good) + BATCH, BATCH))
+    _, owner, place, value = seen
+    cuts = np.searchsorted(owner, np.arange(0, len(good) + BATCH, BATCH, dtype=owner.dtype))
     order = np.random.default_rng(0)
     for _ in range(PASSES):
         for k in order.permutation(len(cuts) - 1):
@@ -126,21 +146,14 @@ def _fit(rows: DataFrame, weights: dict[str, np.ndarray]) -> dict[str, np.ndarra
     """Improve both views on rows (text, source, lang, good_text, good_metadata); a null label is no example."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        whole = pa.Table.from_batches(batches, arrow).combine_chunks()  # a bounded sample
-        if not len(whole):
-            return
-        parts = list(_features(*(whole.column(c).combine_chunks() for c in ("text", "source", "lang"))))
-        for k, view in enumerate(VIEWS):
-            first = np.cumsum([0, *(part[k].n for part in parts)])
-            seen = Features(len(whole), *(np.concatenate(column) for column in zip(*(
-                (part[k].owner + start, part[k].place, part[k].value) for part, start in zip(parts, first)))))
-            good = whole.column(f"good_{view}").to_numpy()
-            found = _improved(seen, good, weights[view], STEPS[view])
-            yield pa.RecordBatch.from_arrays([pa.array([view]), pa.array([int((~np.isnan(good)).sum())]), pa.array([found.tobytes()])], ["view", "n", "weights"])
-
-    arrow = pa.schema([("text", pa.string()), ("source", pa.string()), ("lang", pa.string()), ("good_text", pa.float64()), ("good_metadata", pa.float64())])
+        for view, (seen, good) in _examples(batches).items():  # a bounded sample
+            if len(good):
+                found = _improved(seen, good, weights[view], STEPS[view])
+                yield pa.RecordBatch.from_arrays([pa.array([view]), pa.array([len(good)]), pa.array([found.tobytes()])], ["view", "n", "weights"])
+
+    columns = ["text", "source", "lang", *[f"good_{view}" for view in VIEWS]]
     for _ in range(AVERAGES):
-        found = rows.select(arrow.names).mapInArrow(learn, "view string, n long, weights binary").collect()
+        found = rows.select(columns).mapInArrow(learn, "view string, n long, weights binary").collect()
         for view in VIEWS:
             mine = [(n, np.frombuffer(part)) for name, n, part in found if name == view and n]
             if mine:
