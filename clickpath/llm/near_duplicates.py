@@ -49,6 +49,9 @@ MOST_ALIKE = 2
 #: Copies of a family on each side of a comparison, and differences that are looked at together.
 BLOCK, TOGETHER = 4096, 1024
 
+#: Links in a partition while components are looked for.
+LINKS_TOGETHER = 100_000
+
 #: From a node's signatures, set sizes, groups and families: the two sides of pairs to confirm.
 Compare = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[list[int], list[int]]]
 
@@ -284,25 +287,30 @@ def components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every document's larger
     neighbours, then its smaller ones, are linked to the least neighbour.
     Documents without a link are not returned.
+
+    Links are few beside the texts, so they are kept in partitions of their own number:
+    each step shuffles several times, and every partition then leaves files.
     """
     links = checkpointed(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct())
-    before = None
+    before, count = None, links.count()
     while True:
-        both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        parts = 1 + count // LINKS_TOGETHER
+        both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).coalesce(parts)
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
         larger = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        links = larger.distinct()
+        links = larger.coalesce(parts).distinct().coalesce(parts)
         least = links.groupBy("a").agg(F.min("b").alias("least"))
         smaller = links.join(least, "a")
         links = checkpointed(
             smaller.select("a", F.col("least").alias("b"))
-            .unionAll(smaller.filter("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))).distinct()
+            .unionAll(smaller.filter("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b")))
+            .coalesce(parts).distinct().coalesce(parts)
         )
         state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return links.select(F.col("a").alias("doc"), F.col("b").alias("component")).unionAll(
                 links.select("b", "b").distinct())
-        before = state
+        before, count = state, state[0]
 
 
 def _differences(members: DataFrame, percent: int) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from clickpath.llm import quality_classifier
+from clickpath.llm import near_duplicates, quality_classifier
 
 
 def test_examples_are_held_as_short_numbers():
@@ -20,3 +20,22 @@ def test_examples_are_held_as_short_numbers():
     weights = np.random.default_rng(0).random(quality_classifier.VIEWS["text"])
     whole = np.concatenate([both[0].odds(weights) for both in quality_classifier._features(*batch.columns[:3])])
     assert np.allclose(seen.odds(weights), whole[np.arange(rows) % 3 > 0])
+
+
+def test_few_links_stay_in_few_partitions(spark, monkeypatch):
+    parts, checkpointed = [], near_duplicates.checkpointed
+
+    def watched(df):
+        parts.append(checkpointed(df))
+        return parts[-1]
+
+    monkeypatch.setattr(near_duplicates, "checkpointed", watched)
+    monkeypatch.setattr(near_duplicates, "LINKS_TOGETHER", 40)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        links = spark.createDataFrame([(k, k + 1) for k in range(99) if k != 49], "a LONG, b LONG")  # two chains
+        found = {r["doc"]: r["component"] for r in near_duplicates.components(links).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found == {k: 0 if k < 50 else 50 for k in range(100)}
+    assert len(parts) > 2 and all(df.rdd.getNumPartitions() <= 3 for df in parts[1:])
