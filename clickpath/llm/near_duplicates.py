@@ -49,6 +49,9 @@ MOST_ALIKE = 2
 #: Copies of a family on each side of a comparison, and differences that are looked at together.
 BLOCK, TOGETHER = 4096, 1024
 
+#: Bits that mark wanted ids, in maps of ``BITS_TOGETHER``, the size of Spark's bitmaps: 4 MB at most.
+BITS, BITS_TOGETHER = 1 << 25, 1 << 15
+
 #: Links in a partition while components are looked for.
 LINKS_TOGETHER = 100_000
 
@@ -249,8 +252,24 @@ def _pairs(nodes: DataFrame, classes: DataFrame, compare: Compare) -> DataFrame:
     )
 
 
+def _mostly_wanted(docs: DataFrame, wanted: DataFrame, id_col: str) -> DataFrame:
+    """Leave out most rows whose id is not in ``wanted``, and no other, without moving ``docs``.
+
+    An id is looked up by its hash in a bitmap, whose size has a bound for any number of ids.
+    """
+    def place(doc: str) -> Column:
+        return F.pmod(F.xxhash64(doc), F.lit(BITS))
+
+    marks = wanted.groupBy(F.floor(place("wanted") / BITS_TOGETHER).alias("map")).agg(
+        F.bitmap_construct_agg(F.pmod(place("wanted"), F.lit(BITS_TOGETHER))).alias("bits"))
+    bit = F.pmod(place(id_col), F.lit(BITS_TOGETHER)).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_marked = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
+    return docs.join(F.broadcast(marks), F.floor(place(id_col) / BITS_TOGETHER) == F.col("map")).filter(is_marked).select(docs.columns)
+
+
 def _shingles(docs: DataFrame, wanted: DataFrame, width: int, id_col: str, text_col: str) -> DataFrame:
-    """Full shingle sets, as rows (doc, shingles), of the ids in ``wanted``."""
+    """Full shingle sets, as one row (doc, shingles) for each of the ids in ``wanted``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -259,7 +278,10 @@ def _shingles(docs: DataFrame, wanted: DataFrame, width: int, id_col: str, text_
 
     schema = T.StructType([T.StructField("doc", docs.schema[id_col].dataType),
                            T.StructField("shingles", T.ArrayType(T.LongType()))])
-    texts = docs.select(id_col, text_col).join(wanted, F.col(id_col) == F.col("wanted"), "left_semi")
+    wanted = checkpointed(wanted)
+    texts = _mostly_wanted(docs.select(id_col, text_col), wanted, id_col)
+    # Spark would move a semi-join in front of the bitmap's join, and with it all texts.
+    texts = texts.join(wanted, F.col(id_col) == F.col("wanted")).select(id_col, text_col).dropDuplicates([id_col])
     return checkpointed(texts.mapInArrow(sets, schema))
 
 
@@ -435,7 +457,7 @@ def near_duplicates(
     families = components(large.join(large.groupBy("node").agg(F.min("doc").alias("b")), "node").select(F.col("doc").alias("a"), "b"))
     families = families.withColumnRenamed("component", "family")
     copies = _shingles(docs, families.select(F.col("doc").alias("wanted")), width, id_col, text_col)
-    found = components(_family_links(copies.dropDuplicates(["doc"]).join(families, "doc"), percent))
+    found = components(_family_links(copies.join(families, "doc"), percent))
 
     def grouped(nodes: DataFrame) -> DataFrame:
         return nodes.join(found, "doc", "left").join(families, "doc", "left").select(
@@ -445,7 +467,7 @@ def near_duplicates(
     # The first look leaves out only pairs of documents that it proposed for other pairs, or that are in families.
     proposed = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
     others = proposed.join(families, "doc", "left_anti").select(F.col("doc").alias("wanted"))
-    shingles = copies.unionAll(_shingles(docs, others, width, id_col, text_col)).dropDuplicates(["doc"])
+    shingles = copies.unionAll(_shingles(docs, others, width, id_col, text_col))
     links = found.select(F.col("doc").alias("a"), F.col("component").alias("b"))
     found = components(links.unionAll(_confirmed(pairs, shingles, percent)))
     nodes = checkpointed(small.join(shingles.select("doc"), "doc", "left_semi").select("node", "doc"))

@@ -39,3 +39,24 @@ def test_few_links_stay_in_few_partitions(spark, monkeypatch):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert found == {k: 0 if k < 50 else 50 for k in range(100)}
     assert len(parts) > 2 and all(df.rdd.getNumPartitions() <= 3 for df in parts[1:])
+
+
+def test_only_wanted_texts_are_moved_to_find_their_shingles(spark, monkeypatch):
+    docs = spark.createDataFrame([(k % 1000, f"text number {k % 1000}") for k in range(2000)] + [(None, "no id")], "doc_id LONG, text STRING")
+    wanted = spark.range(0, 1000, 50).toDF("wanted")
+    left = [r["doc_id"] for r in near_duplicates._mostly_wanted(docs, wanted, "doc_id").collect()]
+    assert len(left) < 60 and all(left.count(k) == 2 for k in range(0, 1000, 50))
+    plans, checkpointed = [], near_duplicates.checkpointed
+
+    def watched(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpointed(df)
+
+    monkeypatch.setattr(near_duplicates, "checkpointed", watched)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = near_duplicates._shingles(docs, wanted, 2, "doc_id", "text").collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted((r["doc"], len(r["shingles"])) for r in found) == [(k, 2) for k in range(0, 1000, 50)]
+    assert "BroadcastHashJoin" in plans[-1].split("Exchange hashpartitioning(doc_id")[1]
